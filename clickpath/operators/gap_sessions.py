@@ -1,0 +1,162 @@
+"""Skew-proof gap sessionization over time marks.
+
+A session of a key is a maximal run of its time-ordered events in which no two
+consecutive events are more than ``gap`` units apart. The textbook plan is one
+window per key, which puts a whole key on one task: a crawler or the null user
+can hold a large share of all rows, so that task would carry it alone.
+
+This module splits every key's timeline into fixed chunks of ``chunk`` units and
+works in two levels:
+
+1. Per ``(key, chunk)``: ``lag``/``lead`` and running sums over the chunk's rows.
+   The input holds one row per distinct ``(key, t)``, so a chunk holds at most
+   ``chunk`` rows however many events share those instants.
+2. Per key: one summary row per chunk, so a key holds at most ``span / chunk``
+   rows. Windows over these rows carry state across chunk borders: the time of the
+   neighbouring chunks, the start of the session still open when a chunk begins,
+   the end of the session still open when it ends, and running event counts.
+
+The summaries are joined back on ``(key, chunk)``, which is also the partitioning
+of the first level, so only the small summary side is shuffled for the join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_UNB_PREC = Window.unboundedPreceding
+_UNB_FOLL = Window.unboundedFollowing
+
+
+def gap_sessions(marks: DataFrame, keys: list[str], gap: int, chunk: int) -> DataFrame:
+    """Assign every time mark of a key to its gap session.
+
+    ``marks`` has one row per distinct ``(keys, t)`` with a non-null long ``t`` and
+    columns ``lo`` and ``hi`` (earliest and latest event time at that mark, full
+    precision, non-decreasing in ``t``) and ``n`` (events at the mark). The keys must
+    be non-null columns; see :func:`clickpath.functions.encode_key`.
+
+    A mark opens a session when it is the key's first or ``t - previous t > gap``.
+    Returns the marks with these extra columns:
+
+    ``opens``
+        whether the mark opens a session;
+    ``start_lo`` / ``end_hi``
+        earliest and latest event time of the mark's session;
+    ``seq``
+        1-based ordinal of the session among the key's sessions;
+    ``events``
+        events in the session, set on opening marks only.
+    """
+    t, n = F.col("t"), F.col("n")
+    by_chunk = Window.partitionBy(*keys, "chunk").orderBy("t")
+    running = by_chunk.rowsBetween(_UNB_PREC, 0)
+
+    rows = (
+        marks.withColumn("chunk", F.floor(t / F.lit(chunk)))
+        .withColumn("prev_t", F.lag(t).over(by_chunk))
+        .withColumn("next_t", F.lead(t).over(by_chunk))
+        .withColumn("lcum", F.sum(n).over(running))
+    )
+    inner_open = F.col("prev_t").isNotNull() & (t - F.col("prev_t") > gap)
+    inner_close = F.col("next_t").isNotNull() & (F.col("next_t") - t > gap)
+    rows = rows.withColumn("inner_open", inner_open).withColumn("inner_close", inner_close)
+
+    summary = _chunk_summary(rows, keys, gap)
+
+    joined = rows.join(summary, on=[*keys, "chunk"], how="inner")
+    opens = F.when(F.col("prev_t").isNull(), F.col("first_opens")).otherwise(F.col("inner_open"))
+    closes = F.when(F.col("next_t").isNull(), F.col("last_closes")).otherwise(F.col("inner_close"))
+    following = by_chunk.rowsBetween(0, _UNB_FOLL)
+    out = (
+        joined.withColumn("opens", opens)
+        .withColumn("closes", closes)
+        .withColumn("cum", F.col("n_before") + F.col("lcum"))
+        .withColumn(
+            "start_lo",
+            F.coalesce(
+                F.last(F.when(F.col("opens"), F.col("lo")), ignorenulls=True).over(running),
+                F.col("carried_lo"),
+            ),
+        )
+        .withColumn(
+            "end_hi",
+            F.coalesce(
+                F.first(F.when(F.col("closes"), F.col("hi")), ignorenulls=True).over(following),
+                F.col("carried_hi"),
+            ),
+        )
+        .withColumn(
+            "end_cum",
+            F.coalesce(
+                F.first(F.when(F.col("closes"), F.col("cum")), ignorenulls=True).over(following),
+                F.col("carried_cum"),
+            ),
+        )
+        .withColumn(
+            "seq",
+            F.col("opens_before") + F.sum(F.col("opens").cast("long")).over(running),
+        )
+        .withColumn("events", F.when(F.col("opens"), F.col("end_cum") - (F.col("cum") - n)))
+    )
+    return out.select(*marks.columns, "opens", "start_lo", "end_hi", "seq", "events")
+
+
+def _chunk_summary(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """One row per ``(key, chunk)`` with the state carried in from neighbouring chunks."""
+    summary = rows.groupBy(*keys, "chunk").agg(
+        F.min("t").alias("cmin"),
+        F.max("t").alias("cmax"),
+        F.min("lo").alias("c_lo"),
+        F.max("hi").alias("c_hi"),
+        F.sum("n").alias("c_n"),
+        # lo, hi and the running count grow with t, so max/min pick the last open
+        # and the first close of the chunk.
+        F.max(F.when(F.col("inner_open"), F.col("lo"))).alias("c_open_lo"),
+        F.count(F.when(F.col("inner_open"), 1)).alias("c_opens"),
+        F.min(F.when(F.col("inner_close"), F.col("hi"))).alias("c_close_hi"),
+        F.min(F.when(F.col("inner_close"), F.col("lcum"))).alias("c_close_cum"),
+    )
+    by_key = Window.partitionBy(*keys).orderBy("chunk")
+    before = by_key.rowsBetween(_UNB_PREC, -1)
+    after = by_key.rowsBetween(1, _UNB_FOLL)
+    prev_max = F.lag("cmax").over(by_key)
+    next_min = F.lead("cmin").over(by_key)
+    summary = (
+        summary.withColumn("first_opens", prev_max.isNull() | (F.col("cmin") - prev_max > gap))
+        .withColumn("last_closes", next_min.isNull() | (next_min - F.col("cmax") > gap))
+        .withColumn("n_before", F.coalesce(F.sum("c_n").over(before), F.lit(0)))
+        .withColumn(
+            "opens_before",
+            F.coalesce(
+                F.sum(F.col("c_opens") + F.col("first_opens").cast("long")).over(before),
+                F.lit(0),
+            ),
+        )
+    )
+    last_open = F.coalesce(F.col("c_open_lo"), F.when(F.col("first_opens"), F.col("c_lo")))
+    first_close_hi = F.coalesce(F.col("c_close_hi"), F.when(F.col("last_closes"), F.col("c_hi")))
+    first_close_cum = F.col("n_before") + F.coalesce(
+        F.col("c_close_cum"), F.when(F.col("last_closes"), F.col("c_n"))
+    )
+    summary = (
+        summary.withColumn("carried_lo", _last_non_null(last_open, before))
+        .withColumn("carried_hi", F.first(first_close_hi, ignorenulls=True).over(after))
+        .withColumn("carried_cum", F.first(first_close_cum, ignorenulls=True).over(after))
+    )
+    return summary.select(
+        *keys,
+        "chunk",
+        "first_opens",
+        "last_closes",
+        "n_before",
+        "opens_before",
+        "carried_lo",
+        "carried_hi",
+        "carried_cum",
+    )
+
+
+def _last_non_null(col: Column, frame: Window) -> Column:
+    return F.last(col, ignorenulls=True).over(frame)
