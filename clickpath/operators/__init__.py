@@ -4,6 +4,8 @@ from clickpath.operators.engagement import (
     approx_median_session_duration,
     duration_bucket,
     median_session_duration,
+    sessioned_median_duration,
+    sessioned_user_buckets,
     user_category_spans,
     user_duration_buckets,
     user_session_time_buckets,
@@ -41,6 +43,8 @@ __all__ = [
     "session_summaries",
     "session_table",
     "session_windows",
+    "sessioned_median_duration",
+    "sessioned_user_buckets",
     "sessionize",
     "sessionize_millis",
     "tag_sessions",

@@ -122,3 +122,34 @@ def user_session_time_buckets(
         .agg(F.sum("duration").alias("duration"))
     )
     return _bucket_counts(per_user, short_seconds, long_seconds)
+
+
+def sessioned_median_duration(sessioned: DataFrame) -> DataFrame:
+    """:func:`median_session_duration` from events already tagged by ``sessionize``.
+
+    Sessions are rebuilt from the tagged rows by grouping on ``(userId, category,
+    sessionId)``, so a pipeline that sessionizes once can share that result.
+    """
+    sessions = sessioned.groupBy("userId", "category", "sessionId").agg(
+        (
+            F.unix_seconds(F.max("sessionEndTime")) - F.unix_seconds(F.min("sessionStartTime"))
+        ).alias("duration")
+    )
+    return sessions.groupBy("category").agg(
+        F.percentile(F.col("duration"), F.lit(0.5)).cast("double").alias("medDuration")
+    )
+
+
+def sessioned_user_buckets(
+    sessioned: DataFrame,
+    short_seconds: int = SHORT_SPAN_SECONDS,
+    long_seconds: int = LONG_SPAN_SECONDS,
+) -> DataFrame:
+    """:func:`user_duration_buckets` from events already tagged by ``sessionize``:
+    the last session end minus the first session start of each user and category."""
+    per_user = sessioned.groupBy("category", "userId").agg(
+        (
+            F.unix_seconds(F.max("sessionEndTime")) - F.unix_seconds(F.min("sessionStartTime"))
+        ).alias("duration")
+    )
+    return _bucket_counts(per_user, short_seconds, long_seconds)

@@ -40,11 +40,13 @@ def read_events_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Every data row is kept; unreadable times become null. The files are split
     by Spark's CSV reader across tasks like any other file source.
     """
+    # Folders written with partitionBy add their partition columns; keep the five.
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("header", True)
         .schema(EVENT_SCHEMA)
         .csv(paths)
+        .select(*EVENT_COLUMNS)
     )
 
 
