@@ -55,7 +55,7 @@ def read_lines(rows) -> list[tuple]:
     """Events from ``(file_name, line_no, line)`` rows: header and blank lines skipped."""
     out = []
     for _, line_no, line in rows:
-        if line_no == 1 or line == "":
+        if line_no == 1 or not line.strip():
             continue
         f = (split_fields(line) + [None] * 5)[:5]
         out.append((f[0], f[1], f[2], parse_time(f[3]), f[4]))
