@@ -15,11 +15,13 @@ are formed on millisecond gaps (a gap above the threshold opens one), numbered 1
 2, 3 in time order; a key's null-time events form one session numbered 1 and its
 timed sessions follow from 2. Equal times share an ordinal.
 
-The aggregate re-reads its whole frame for every row, so its cost per key grows
-with the square of the key's distinct instants. :func:`session_ordinals_sql`
-therefore runs it over distinct ``(userId, category, eventTime)`` instants and
-joins the labels back. For very large keys, ``tag_sessions(..., unit="milli")``
-computes the same ordinals (its ``seq``) with built-in windows in linear time.
+The aggregate re-reads its whole frame for every row, so over a whole key its
+cost grows with the square of the key's distinct instants, and a hot key would sit
+in one task. :func:`session_ordinals_sql` therefore runs it over distinct
+``(userId, category, eventTime)`` instants, in windows per key and one-hour
+chunk: the aggregate numbers the sessions opened within the chunk, and built-in
+windows over one summary row per chunk add the sessions of the key's earlier
+chunks. The labels are joined back to the events.
 """
 
 from __future__ import annotations
@@ -40,15 +42,18 @@ def session_ordinal_udaf(gap_millis: int = SESSION_GAP_SECONDS * 1000):
 
     @pandas_udf("long")
     def session_ordinal(millis: pd.Series) -> int:
-        nulls = millis.isna()
-        has_null = int(bool(nulls.any()))
-        timed = millis[~nulls]
-        if timed.empty:
+        # Longs with nulls arrive as floats (NaN for null); epoch milliseconds are
+        # exact in a double. The body stays in numpy: it runs once per row.
+        values = millis.to_numpy()
+        has_null = 0
+        if values.dtype.kind == "f":
+            nulls = np.isnan(values)
+            if nulls.any():
+                has_null = 1
+                values = values[~nulls]
+        if values.size == 0:
             return has_null
-        # Nullable longs arrive as floats; epoch milliseconds are exact in a double.
-        values = timed.to_numpy(dtype=np.int64)
-        opens = int(np.count_nonzero(np.diff(values) > gap_millis))
-        return has_null + 1 + opens
+        return has_null + 1 + int(np.count_nonzero(np.diff(values) > gap_millis))
 
     return session_ordinal
 
@@ -61,31 +66,86 @@ def register_session_ordinal(
     return SESSION_ORDINAL_NAME
 
 
+#: Width of the chunks the aggregate runs over, in milliseconds.
+CHUNK_MILLIS = 3_600_000
+
+
 def session_ordinals_sql(
-    spark: SparkSession, events: DataFrame, gap_millis: int = SESSION_GAP_SECONDS * 1000
+    spark: SparkSession,
+    events: DataFrame,
+    gap_millis: int = SESSION_GAP_SECONDS * 1000,
+    chunk_millis: int = CHUNK_MILLIS,
 ) -> DataFrame:
-    """Every event with its ``sessionOrdinal``, computed in SQL by the registered aggregate.
+    """Every event with its ``sessionOrdinal``, computed in SQL with the registered aggregate.
 
     Columns: ``userId, category, product, eventTime, eventType, sessionOrdinal``.
-    The aggregate runs once per distinct instant of a key rather than once per
-    row, so repeated rows and tied times cost nothing extra; the labels are joined
-    back with null-safe equality, because null keys and null times are ordinary values.
+
+    Within a chunk the aggregate gives ``1 + opens so far`` (the chunk's first
+    instant counted as an open). Per key, one row per chunk, built from the same
+    instants with ``lag``, carries whether the chunk's first instant really opens a
+    session (it is the key's first instant or more than the gap after the previous
+    chunk's last) and how many sessions the earlier chunks opened; a key's null-time instants form the chunk sorted first,
+    worth one session. Labels are joined back with null-safe equality, because
+    null keys and null times are ordinary values.
     """
     name = register_session_ordinal(spark, gap_millis)
+    # The Python step costs CPU, not bytes; a fixed partition count keeps adaptive
+    # execution from folding its small input into a few tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return spark.sql(
         f"""
         WITH instants AS (
-            SELECT DISTINCT userId, category, eventTime FROM {{events}}
+            SELECT /*+ REPARTITION({parts}, userId, category, chunk) */
+                   userId, category, eventTime, unix_millis(eventTime) AS ms,
+                   floor(unix_millis(eventTime) / {int(chunk_millis)}) AS chunk
+            FROM {{events}}
+            GROUP BY userId, category, eventTime
         ),
-        labelled AS (
-            SELECT userId, category, eventTime,
-                   {name}(unix_millis(eventTime))
-                     OVER (PARTITION BY userId, category ORDER BY eventTime)
-                     AS sessionOrdinal
+        local AS (
+            SELECT *, {name}(ms) OVER in_chunk AS local_ordinal
+            FROM instants
+            WINDOW in_chunk AS (PARTITION BY userId, category, chunk ORDER BY eventTime)
+        ),
+        gaps AS (
+            SELECT userId, category, chunk, ms,
+                   CASE WHEN ms - lag(ms) OVER in_chunk > {int(gap_millis)} THEN 1 ELSE 0 END
+                     AS inner_open
             FROM instants
+            WINDOW in_chunk AS (PARTITION BY userId, category, chunk ORDER BY eventTime)
+        ),
+        chunks AS (
+            SELECT userId, category, chunk, min(ms) AS first_ms, max(ms) AS last_ms,
+                   1 + sum(inner_open) AS chunk_sessions
+            FROM gaps
+            GROUP BY userId, category, chunk
+        ),
+        carried AS (
+            SELECT *,
+                   lag(last_ms) OVER by_key IS NULL
+                     OR first_ms - lag(last_ms) OVER by_key > {int(gap_millis)} AS first_opens
+            FROM chunks
+            WINDOW by_key AS (PARTITION BY userId, category ORDER BY chunk NULLS FIRST)
+        ),
+        offsets AS (
+            SELECT userId, category, chunk, first_opens,
+                   coalesce(sum(CASE WHEN chunk IS NULL THEN 1
+                                     ELSE chunk_sessions - 1 + CAST(first_opens AS INT) END)
+                              OVER (PARTITION BY userId, category ORDER BY chunk NULLS FIRST
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                     AS sessions_before
+            FROM carried
+        ),
+        labelled AS (
+            SELECT l.userId, l.category, l.eventTime,
+                   CASE WHEN l.chunk IS NULL THEN l.local_ordinal
+                        ELSE o.sessions_before + CAST(o.first_opens AS INT) + l.local_ordinal - 1
+                   END AS sessionOrdinal
+            FROM local l
+            JOIN offsets o
+              ON l.userId <=> o.userId AND l.category <=> o.category AND l.chunk <=> o.chunk
         )
         SELECT e.userId, e.category, e.product, e.eventTime, e.eventType,
-               l.sessionOrdinal
+               CAST(l.sessionOrdinal AS BIGINT) AS sessionOrdinal
         FROM {{events}} e
         JOIN labelled l
           ON e.userId <=> l.userId AND e.category <=> l.category
