@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickpath.sources import parse_csv_lines, read_events_csv
 from clickpath.schema import EVENT_COLUMNS
-from tests.csv_reference import read_lines
+from tests.csv_plain import read_lines
 
 HEADER = "category,product,userId,eventTime,eventType"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpath.operators import engagement_sql, products_sql, sessions_sql
 from clickpath.plans import jobs
-from tests.csv_reference import read_lines
+from tests.csv_plain import read_lines
 from tests.oracle import assert_same_rows, duckdb_rows
 
 def _odd_dir():
