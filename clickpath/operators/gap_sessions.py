@@ -53,8 +53,11 @@ def gap_sessions(marks: DataFrame, keys: list[str], gap: int, chunk: int) -> Dat
     by_chunk = Window.partitionBy(*keys, "chunk").orderBy("t")
     running = by_chunk.rowsBetween(_UNB_PREC, 0)
 
+    # ``t`` is never null here; a non-nullable chunk keeps the join from adding a
+    # null filter to one side only, so both sides share one scan and shuffle.
+    chunk_of = F.coalesce(F.floor(t / F.lit(chunk)), F.lit(0).cast("long"))
     rows = (
-        marks.withColumn("chunk", F.floor(t / F.lit(chunk)))
+        marks.withColumn("chunk", chunk_of)
         .withColumn("prev_t", F.lag(t).over(by_chunk))
         .withColumn("next_t", F.lead(t).over(by_chunk))
         .withColumn("lcum", F.sum(n).over(running))
