@@ -33,7 +33,7 @@ KEYS = key_cols("userId", "category")
 _UNITS = {
     "second": (F.unix_seconds, 1, 3_600),
     "milli": (F.unix_millis, 1_000, 60_000),
-    "micro": (F.unix_micros, 1_000_000, 1_000_000),
+    "micro": (F.unix_micros, 1_000_000, 60_000_000),
 }
 
 _SESSION_COLS = ["sessionId", "sessionStartTime", "sessionEndTime"]
@@ -258,7 +258,7 @@ def session_windows(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     )
 
 
-def event_gaps(events: DataFrame, chunk_seconds: int = 1) -> DataFrame:
+def event_gaps(events: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """For each click, the previous event time of the same ``(userId, category)``
     and the gap between the two in whole seconds.
 
