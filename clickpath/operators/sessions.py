@@ -39,6 +39,19 @@ _UNITS = {
 _SESSION_COLS = ["sessionId", "sessionStartTime", "sessionEndTime"]
 
 
+def _time_sorted(tagged: DataFrame) -> DataFrame:
+    """Sort tagged events by ``eventTime``, nulls first.
+
+    A global sort samples its input to choose range bounds, which would run the
+    join and id hashing above it twice. A hash shuffle on ``(sessionId,
+    eventTime)`` first makes the sample read shuffled rows instead; hashing on the
+    time as well spreads even a session that spans weeks.
+    """
+    return tagged.repartition("sessionId", "eventTime").orderBy(
+        F.col("eventTime").asc_nulls_first()
+    )
+
+
 def _unit(unit: str) -> tuple:
     if unit not in _UNITS:
         raise ValueError(f"unit must be one of {sorted(_UNITS)}, got {unit!r}")
@@ -190,7 +203,7 @@ def sessionize(
     out = tagged.select(
         "userId", "category", "product", "eventTime", "eventType", *_SESSION_COLS
     )
-    return out.orderBy(F.col("eventTime").asc_nulls_first()) if sort else out
+    return _time_sorted(out) if sort else out
 
 
 def sessionize_millis(
@@ -206,7 +219,7 @@ def sessionize_millis(
     """
     tagged = tag_sessions(events, gap_seconds, "milli", chunk_millis)
     out = tagged.select(*events.columns, *_SESSION_COLS)
-    return out.orderBy(F.col("eventTime").asc_nulls_first()) if sort else out
+    return _time_sorted(out) if sort else out
 
 
 def session_durations(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
