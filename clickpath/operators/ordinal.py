@@ -1,7 +1,7 @@
 """A SQL-callable aggregate that labels clicks with their session's ordinal.
 
-``session_ordinal(millis)`` is a vectorised (Arrow-batched) aggregate of event
-times in epoch milliseconds, for use over a window::
+``session_ordinal(millis)`` is a vectorised aggregate of event times in epoch
+milliseconds that works on Arrow arrays directly, for use over a window::
 
     session_ordinal(unix_millis(eventTime))
       OVER (PARTITION BY userId, category ORDER BY eventTime)
@@ -18,7 +18,7 @@ timed sessions follow from 2. Equal times share an ordinal.
 The aggregate re-reads its whole frame for every row, so over a whole key its
 cost grows with the square of the key's distinct instants, and a hot key would sit
 in one task. :func:`session_ordinals_sql` therefore runs it over distinct
-``(userId, category, eventTime)`` instants, in windows per key and one-hour
+``(userId, category, eventTime)`` instants, in windows per key and one-day
 chunk: the aggregate numbers the sessions opened within the chunk, and built-in
 windows over one summary row per chunk add the sessions of the key's earlier
 chunks. The labels are joined back to the events.
@@ -27,9 +27,9 @@ chunks. The labels are joined back to the events.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from clickpath.schema import SESSION_GAP_SECONDS
 
@@ -40,17 +40,13 @@ SESSION_ORDINAL_NAME = "session_ordinal"
 def session_ordinal_udaf(gap_millis: int = SESSION_GAP_SECONDS * 1000):
     """Build the session-ordinal aggregate for a gap threshold in milliseconds."""
 
-    @pandas_udf("long")
-    def session_ordinal(millis: pd.Series) -> int:
-        # Longs with nulls arrive as floats (NaN for null); epoch milliseconds are
-        # exact in a double. The body stays in numpy: it runs once per row.
-        values = millis.to_numpy()
-        has_null = 0
-        if values.dtype.kind == "f":
-            nulls = np.isnan(values)
-            if nulls.any():
-                has_null = 1
-                values = values[~nulls]
+    # An Arrow aggregate rather than a pandas one: Spark calls it once per row of a
+    # growing frame, and slicing an Arrow array for each call costs far less than
+    # slicing a pandas Series, as does skipping pandas for every window partition.
+    @arrow_udf("long")
+    def session_ordinal(millis: pa.Array) -> int:
+        has_null = 1 if millis.null_count else 0
+        values = (millis.drop_null() if has_null else millis).to_numpy()
         if values.size == 0:
             return has_null
         return has_null + 1 + int(np.count_nonzero(np.diff(values) > gap_millis))
@@ -66,8 +62,10 @@ def register_session_ordinal(
     return SESSION_ORDINAL_NAME
 
 
-#: Width of the chunks the aggregate runs over, in milliseconds.
-CHUNK_MILLIS = 3_600_000
+#: Width of the chunks the aggregate runs over, in milliseconds: one day. Every
+#: chunk of a key is one window partition, which costs a fixed amount on the Python
+#: side, while a frame's cost grows with the chunk's instants; a day keeps both small.
+CHUNK_MILLIS = 86_400_000
 
 
 def session_ordinals_sql(

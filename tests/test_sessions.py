@@ -153,6 +153,30 @@ def test_session_ordinal_aggregate(spark):
     assert sorted(r.o for r in direct) == [1, 2, 3, 3, 4]
 
 
+def _brute_ordinals(seconds, gap):
+    timed = sorted({s for s in seconds if s is not None})
+    ordinal, last, of = (1 if None in seconds else 0), None, {}
+    for t in timed:
+        if last is None or (t - last) * 1000 > gap:
+            ordinal += 1
+        of[t], last = ordinal, t
+    return sorted((s is None, s or 0, 1 if s is None else of[s]) for s in seconds)
+
+
+def test_session_ordinals_across_chunks_match_brute_force(spark):
+    # Clicks 250 s apart span many 1000 s chunks and stay one session until a
+    # 400 s pause; repeats and a gap of exactly 300 s sit on chunk borders.
+    secs = [i * 250 for i in range(12)] + [3150, 3150, 3450, 3751, 4000.5, None, None]
+    out = session_ordinals_sql(spark, clicks(spark, secs), chunk_millis=1_000_000).select(
+        F.unix_micros("eventTime").alias("m"), "sessionOrdinal"
+    ).collect()
+    got = sorted(
+        (r.m is None, 0 if r.m is None else (r.m - micros(0)) / 1e6, r.sessionOrdinal)
+        for r in out
+    )
+    assert got == _brute_ordinals(secs, 300_000)
+
+
 def test_empty_input(spark):
     df = clicks(spark, [])
     assert ops.sessionize(df).count() == 0
