@@ -97,7 +97,10 @@ def _assigned_marks(
         gap=gap_seconds * per_second,
         chunk=chunk or default_chunk,
     )
-    untimed = marks.where(F.col("t").isNull())
+    # ``t`` is null exactly when ``eventTime`` is. Filtering on the raw column lets
+    # the scan push ``IsNull(eventTime)`` down, so row groups without null times
+    # are skipped from their footers instead of read in full for a rare case.
+    untimed = time_marks(events.where(F.col("eventTime").isNull()), unit)
     return timed, untimed
 
 
