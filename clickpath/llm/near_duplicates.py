@@ -167,25 +167,23 @@ def _flips(bits: list[int], threshold: int) -> list[int]:
 
 
 def plan_search(prints: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
-    """Parts of the 64 bits with their thresholds, skipped parts left out."""
+    """Two parts of 32 bits with their thresholds, a skipped part left out.
+
+    Parts of half the bits keep the rows under one value few up to billions of
+    fingerprints, and every fingerprint is looked up equally often on any data.
+    """
     rows = prints.count()
     groups = correlated_groups(prints)
     shares = _distance_shares(prints, groups, max_bits)
-    options = []
-    for joined in (1, 2, 4):
-        costs, parts = [], []
-        for at in range(0, len(groups), joined):
-            bits, share = sum(groups[at : at + joined], []), np.array([1.0])
-            for s in shares[at : at + joined]:
-                share = np.convolve(share, s)[: max_bits + 1]
-            probes = np.cumsum([comb(len(bits), d) for d in range(max_bits + 1)])
-            costs.append([0.0, *(rows * probes + rows * rows * np.cumsum(share))])
-            parts.append(bits)
-        total = max_bits - len(parts) + 1
-        if total >= -len(parts):
-            cost, chosen = allocate_thresholds(costs, total)
-            options.append((cost, [(bits, t) for bits, t in zip(parts, chosen) if t >= 0]))
-    return min(options, key=lambda o: o[0])[1]
+    parts, costs = [], []
+    for first, second in ((0, 1), (2, 3)):
+        bits = groups[first] + groups[second]
+        share = np.convolve(shares[first], shares[second])[: max_bits + 1]
+        probes = np.cumsum([comb(len(bits), d) for d in range(max_bits + 1)])
+        parts.append(bits)
+        costs.append([0.0, *(rows * probes + rows * rows * np.cumsum(share))])
+    _, chosen = allocate_thresholds(costs, max_bits - len(parts) + 1)
+    return [(bits, t) for bits, t in zip(parts, chosen) if t >= 0]
 
 
 def similar_prints(prints: DataFrame, max_bits: int = 2, crowded: int = CROWDED) -> DataFrame:
