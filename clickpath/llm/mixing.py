@@ -79,16 +79,18 @@ def mix_sources(
     rates = source_rates(docs, source_col, weights, size_factor)
     few = rates.count() <= MAX_BROADCAST_SOURCES
     steps = F.greatest(F.ceil(F.col("rate") / _STEP_RATE), F.lit(1)).cast("int")
-    rates = rates.select(F.struct("source").alias("_key"), steps.alias("_steps"), poisson_table(F.col("rate") / steps).alias("_table"))
-    draws = F.transform(F.sequence(F.lit(1), F.col("_steps")), lambda k: uniform(F.col(id_col), k, seed=seed))
-    repeats = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter("_table", lambda p: p <= u)))
-    columns = [c for c in docs.columns if c != "copy"]
+    rates = rates.select(F.struct("source").alias("key"), steps.alias("steps"), poisson_table(F.col("rate") / steps).alias("table"))
+    draws = F.transform(F.sequence(F.lit(1), F.col("steps")), lambda k: uniform(F.col("id"), k, seed=seed))
+    repeats = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter("table", lambda p: p <= u)))
+    # The document's own columns stay inside one struct, so that none clashes with the columns used here.
+    rows = docs.select(
+        F.struct(F.col(source_col).alias("source")).alias("key"), F.col(id_col).alias("id"), F.struct(*[c for c in docs.columns if c != "copy"]).alias("doc")
+    )
     drawn = (
-        docs.withColumn("_key", F.struct(F.col(source_col).alias("source")))
-        .join(F.broadcast(rates) if few else rates, "_key")
-        .withColumn("_n", repeats)
-        .filter("_n > 0")
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(id_col), "copy"))
+        rows.join(F.broadcast(rates) if few else rates, "key")
+        .withColumn("n", repeats)
+        .filter("n > 0")
+        .select("doc", "id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+        .withColumn("order", F.xxhash64(F.lit(seed + 1), "id", "copy"))
     )
-    return drawn.repartition("_order").sortWithinPartitions("_order").drop("_order")
+    return drawn.repartition("order").sortWithinPartitions("order").select("doc.*", "copy")
