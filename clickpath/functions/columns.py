@@ -54,10 +54,12 @@ def key_cols(*names: str) -> list[str]:
     return out
 
 
-def null_spread(cols: list[str], buckets: int = 1024) -> Column:
-    """A spreading value in 1..buckets computed from row content.
+def null_spread(time: Column | str, buckets: int = 1024) -> Column:
+    """0 for rows with a time, and 1 to ``buckets`` in turn for those without one.
 
-    Rows whose ordering key is null are given this value as an extra partition key
-    so that a large block of them does not land in one task; timed rows use 0.
+    As an extra partition key it keeps a large block of null-time rows, identical ones
+    included, out of a single task. Use it right above a scan, where a retried task
+    numbers its rows the same way again.
     """
-    return (F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)) + 1).cast("int")
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(buckets)) + 1
+    return F.when((F.col(time) if isinstance(time, str) else time).isNull(), turn).otherwise(F.lit(0)).cast("int")

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNB_PREC = Window.unboundedPreceding
-_UNB_FOLL = Window.unboundedFollowing
 
 
 def gap_sessions(marks: DataFrame, keys: list[str], gap: int, chunk: int) -> DataFrame:
@@ -49,29 +48,17 @@ def gap_sessions(marks: DataFrame, keys: list[str], gap: int, chunk: int) -> Dat
     ``events``
         events in the session, set on opening marks only.
     """
-    t, n = F.col("t"), F.col("n")
-    by_chunk = Window.partitionBy(*keys, "chunk").orderBy("t")
-    running = by_chunk.rowsBetween(_UNB_PREC, 0)
-
-    # ``t`` is never null here; a non-nullable chunk keeps the join from adding a
-    # null filter to one side only, so both sides share one scan and shuffle.
-    chunk_of = F.coalesce(F.floor(t / F.lit(chunk)), F.lit(0).cast("long"))
-    rows = (
-        marks.withColumn("chunk", chunk_of)
-        .withColumn("prev_t", F.lag(t).over(by_chunk))
-        .withColumn("next_t", F.lead(t).over(by_chunk))
-        .withColumn("lcum", F.sum(n).over(running))
-    )
-    inner_open = F.col("prev_t").isNotNull() & (t - F.col("prev_t") > gap)
-    inner_close = F.col("next_t").isNotNull() & (F.col("next_t") - t > gap)
-    rows = rows.withColumn("inner_open", inner_open).withColumn("inner_close", inner_close)
-
+    n = F.col("n")
+    running = Window.partitionBy(*keys, "chunk").orderBy("t", "lo").rowsBetween(_UNB_PREC, 0)
+    rows = _chunked(marks, keys, gap, chunk)
     summary = _chunk_summary(rows, keys, gap)
 
     joined = rows.join(summary, on=[*keys, "chunk"], how="inner")
     opens = F.when(F.col("prev_t").isNull(), F.col("first_opens")).otherwise(F.col("inner_open"))
     closes = F.when(F.col("next_t").isNull(), F.col("last_closes")).otherwise(F.col("inner_close"))
-    following = by_chunk.rowsBetween(0, _UNB_FOLL)
+    # Descending windows look ahead in linear time; a frame that ends at the last row is
+    # computed anew for every row.
+    following = Window.partitionBy(*keys, "chunk").orderBy(F.desc("t")).rowsBetween(_UNB_PREC, 0)
     out = (
         joined.withColumn("opens", opens)
         .withColumn("closes", closes)
@@ -86,14 +73,14 @@ def gap_sessions(marks: DataFrame, keys: list[str], gap: int, chunk: int) -> Dat
         .withColumn(
             "end_hi",
             F.coalesce(
-                F.first(F.when(F.col("closes"), F.col("hi")), ignorenulls=True).over(following),
+                _last_non_null(F.when(F.col("closes"), F.col("hi")), following),
                 F.col("carried_hi"),
             ),
         )
         .withColumn(
             "end_cum",
             F.coalesce(
-                F.first(F.when(F.col("closes"), F.col("cum")), ignorenulls=True).over(following),
+                _last_non_null(F.when(F.col("closes"), F.col("cum")), following),
                 F.col("carried_cum"),
             ),
         )
@@ -106,6 +93,32 @@ def gap_sessions(marks: DataFrame, keys: list[str], gap: int, chunk: int) -> Dat
     return out.select(*marks.columns, "opens", "start_lo", "end_hi", "seq", "events")
 
 
+def _chunked(marks: DataFrame, keys: list[str], gap: int, chunk: int) -> DataFrame:
+    """The marks with their chunk, neighbours and gaps inside the chunk."""
+    t = F.col("t")
+    by_chunk = Window.partitionBy(*keys, "chunk").orderBy("t", "lo")
+    # ``t`` is never null here; a non-nullable chunk keeps the join from adding a
+    # null filter to one side only, so both sides share one scan and shuffle.
+    chunk_of = F.coalesce(F.floor(t / F.lit(chunk)), F.lit(0).cast("long"))
+    rows = (
+        marks.withColumn("chunk", chunk_of)
+        .withColumn("prev_t", F.lag(t).over(by_chunk))
+        .withColumn("next_t", F.lead(t).over(by_chunk))
+        .withColumn("lcum", F.sum("n").over(by_chunk.rowsBetween(_UNB_PREC, 0)))
+    )
+    inner_open = F.col("prev_t").isNotNull() & (t - F.col("prev_t") > gap)
+    inner_close = F.col("next_t").isNotNull() & (F.col("next_t") - t > gap)
+    return rows.withColumn("inner_open", inner_open).withColumn("inner_close", inner_close)
+
+
+def chunk_states(marks: DataFrame, keys: list[str], gap: int, chunk: int) -> DataFrame:
+    """One row per ``(keys, chunk)`` with what its rows need to know of the other chunks.
+
+    ``marks`` is as for :func:`gap_sessions`, but may hold several rows with one ``t``.
+    """
+    return _chunk_summary(_chunked(marks, keys, gap, chunk), keys, gap)
+
+
 def _chunk_summary(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
     """One row per ``(key, chunk)`` with the state carried in from neighbouring chunks."""
     summary = rows.groupBy(*keys, "chunk").agg(
@@ -123,7 +136,7 @@ def _chunk_summary(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
     )
     by_key = Window.partitionBy(*keys).orderBy("chunk")
     before = by_key.rowsBetween(_UNB_PREC, -1)
-    after = by_key.rowsBetween(1, _UNB_FOLL)
+    after = Window.partitionBy(*keys).orderBy(F.desc("chunk")).rowsBetween(_UNB_PREC, -1)
     prev_max = F.lag("cmax").over(by_key)
     next_min = F.lead("cmin").over(by_key)
     summary = (
@@ -145,8 +158,8 @@ def _chunk_summary(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
     )
     summary = (
         summary.withColumn("carried_lo", _last_non_null(last_open, before))
-        .withColumn("carried_hi", F.first(first_close_hi, ignorenulls=True).over(after))
-        .withColumn("carried_cum", F.first(first_close_cum, ignorenulls=True).over(after))
+        .withColumn("carried_hi", _last_non_null(first_close_hi, after))
+        .withColumn("carried_cum", _last_non_null(first_close_cum, after))
     )
     return summary.select(
         *keys,

@@ -17,11 +17,10 @@ timed sessions follow from 2. Equal times share an ordinal.
 
 The aggregate re-reads its whole frame for every row, so over a whole key its
 cost grows with the square of the key's distinct instants, and a hot key would sit
-in one task. :func:`session_ordinals_sql` therefore runs it over distinct
-``(userId, category, eventTime)`` instants, in windows per key and one-day
-chunk: the aggregate numbers the sessions opened within the chunk, and built-in
-windows over one summary row per chunk add the sessions of the key's earlier
-chunks. The labels are joined back to the events.
+in one task. :func:`session_ordinals_sql` therefore feeds it only the first instant of
+each session, at most a few hundred per key and day, in windows per key and one-day
+chunk. Built-in windows carry the ordinal to the session's other instants and add the
+sessions of the key's earlier chunks. The labels are joined back to the events.
 """
 
 from __future__ import annotations
@@ -78,13 +77,13 @@ def session_ordinals_sql(
 
     Columns: ``userId, category, product, eventTime, eventType, sessionOrdinal``.
 
-    Within a chunk the aggregate gives ``1 + opens so far`` (the chunk's first
-    instant counted as an open). Per key, one row per chunk, built from the same
+    Within a chunk the aggregate numbers the sessions by their first instants (the
+    chunk's first instant counted as one). Per key, one row per chunk, built from the same
     instants with ``lag``, carries whether the chunk's first instant really opens a
     session (it is the key's first instant or more than the gap after the previous
     chunk's last) and how many sessions the earlier chunks opened; a key's null-time instants form the chunk sorted first,
-    worth one session. Labels are joined back with null-safe equality, because
-    null keys and null times are ordinary values.
+    worth one session. Labels are joined back with null-safe equality, because null
+    keys are ordinary values. Null-time events all have ordinal 1 and need no join.
     """
     name = register_session_ordinal(spark, gap_millis)
     # The Python step costs CPU, not bytes; a fixed partition count keeps adaptive
@@ -99,22 +98,32 @@ def session_ordinals_sql(
             FROM {{events}}
             GROUP BY userId, category, eventTime
         ),
-        local AS (
-            SELECT *, {name}(ms) OVER in_chunk AS local_ordinal
+        opening AS (
+            SELECT *, coalesce(ms - lag(ms) OVER in_chunk > {int(gap_millis)}, true) AS opens
             FROM instants
             WINDOW in_chunk AS (PARTITION BY userId, category, chunk ORDER BY eventTime)
         ),
-        gaps AS (
-            SELECT userId, category, chunk, ms,
-                   CASE WHEN ms - lag(ms) OVER in_chunk > {int(gap_millis)} THEN 1 ELSE 0 END
-                     AS inner_open
-            FROM instants
+        numbered AS (
+            SELECT userId, category, chunk, eventTime, {name}(ms) OVER in_chunk AS local_ordinal
+            FROM opening
+            WHERE opens
             WINDOW in_chunk AS (PARTITION BY userId, category, chunk ORDER BY eventTime)
         ),
+        local AS (
+            SELECT userId, category, chunk, eventTime, instant,
+                   last(local_ordinal, true) OVER (
+                     PARTITION BY userId, category, chunk ORDER BY eventTime
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS local_ordinal
+            FROM (SELECT userId, category, chunk, eventTime, true AS instant,
+                         CAST(NULL AS BIGINT) AS local_ordinal
+                  FROM instants
+                  UNION ALL
+                  SELECT userId, category, chunk, eventTime, false, local_ordinal FROM numbered)
+        ),
         chunks AS (
             SELECT userId, category, chunk, min(ms) AS first_ms, max(ms) AS last_ms,
-                   1 + sum(inner_open) AS chunk_sessions
-            FROM gaps
+                   count_if(opens) AS chunk_sessions
+            FROM opening
             GROUP BY userId, category, chunk
         ),
         carried AS (
@@ -135,19 +144,23 @@ def session_ordinals_sql(
         ),
         labelled AS (
             SELECT l.userId, l.category, l.eventTime,
-                   CASE WHEN l.chunk IS NULL THEN l.local_ordinal
-                        ELSE o.sessions_before + CAST(o.first_opens AS INT) + l.local_ordinal - 1
-                   END AS sessionOrdinal
+                   o.sessions_before + CAST(o.first_opens AS INT) + l.local_ordinal - 1
+                     AS sessionOrdinal
             FROM local l
             JOIN offsets o
-              ON l.userId <=> o.userId AND l.category <=> o.category AND l.chunk <=> o.chunk
+              ON l.userId <=> o.userId AND l.category <=> o.category AND l.chunk = o.chunk
+            WHERE l.instant
         )
         SELECT e.userId, e.category, e.product, e.eventTime, e.eventType,
                CAST(l.sessionOrdinal AS BIGINT) AS sessionOrdinal
         FROM {{events}} e
         JOIN labelled l
           ON e.userId <=> l.userId AND e.category <=> l.category
-         AND e.eventTime <=> l.eventTime
+         AND e.eventTime = l.eventTime
+        UNION ALL
+        SELECT userId, category, product, eventTime, eventType, CAST(1 AS BIGINT)
+        FROM {{events}}
+        WHERE eventTime IS NULL
         """,
         events=events,
     )

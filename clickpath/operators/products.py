@@ -13,10 +13,10 @@ last click in whole seconds, so the time until the next product is credited to
 nobody.
 
 Plan: rows are first reduced to distinct ``(user, eventTime, product, category)``
-with a count, then processed per ``(user, second)`` chunk. The last row of each
-chunk and the running count of starts are carried across chunk borders by a window
-over the per-chunk summary, which holds at most one row per second of a user's
-activity. No task ever sees a whole user.
+with a count, then processed per user and time chunk (a minute by default). The last
+row of each chunk and the running count of starts are carried across chunk borders by a
+window over the per-chunk summary, which holds at most one row per active chunk of a
+user. No task ever sees a whole user.
 """
 
 from __future__ import annotations
@@ -29,11 +29,12 @@ from clickpath.schema import TOP_N
 
 USER = key_cols("userId")
 
-#: Chunk key of null-time rows: below every real epoch second, so they sort first.
+#: Chunk key of null-time rows: below every real chunk number, so they sort first.
 _NULL_CHUNK = -(2**63)
+CHUNK_SECONDS = 60
 
 
-def _visit_numbers(events: DataFrame) -> DataFrame:
+def _visit_numbers(events: DataFrame, chunk_seconds: int) -> DataFrame:
     """Distinct ``(user, eventTime, product, category)`` rows with their visit number."""
     clicks = (
         events.select(
@@ -41,7 +42,7 @@ def _visit_numbers(events: DataFrame) -> DataFrame:
             "eventTime",
             "product",
             "category",
-            F.coalesce(F.unix_seconds("eventTime"), F.lit(_NULL_CHUNK)).alias("chunk"),
+            F.coalesce(F.floor(F.unix_seconds("eventTime") / chunk_seconds), F.lit(_NULL_CHUNK)).alias("chunk"),
         )
         .groupBy(*USER, "chunk", "eventTime", "product", "category")
         .agg(F.count(F.lit(1)).alias("cnt"))
@@ -110,15 +111,16 @@ def _starts(has_prev, prev_p, product, cnt):
     return first_starts.cast("long") + repeats
 
 
-def product_visits(events: DataFrame) -> DataFrame:
+def product_visits(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """One row per product visit: ``userId, category, product, sessionId, duration``.
 
     ``duration`` is whole seconds of the visit's last click minus its first (null
     when untimed); ``sessionId`` is a 32-hex id of the row. Any incoming session
     columns are ignored, so raw or sessionized events both work. With clicks A@0,
-    A@10, B@10 and B@30 the visits are A 0 s, A 0 s and B 20 s.
+    A@10, B@10 and B@30 the visits are A 0 s, A 0 s and B 20 s. ``chunk_seconds`` sets how
+    a user's timeline is split over tasks and never changes the result.
     """
-    numbered = _visit_numbers(events)
+    numbered = _visit_numbers(events, chunk_seconds)
     visits = numbered.groupBy(*USER, "visitNo", "category", "product").agg(
         (F.unix_seconds(F.max("eventTime")) - F.unix_seconds(F.min("eventTime"))).alias(
             "duration"

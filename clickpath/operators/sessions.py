@@ -13,8 +13,9 @@ key form one more session whose bounds are null. Sessions have no maximum length
 
 The work runs on distinct ``(key, time unit)`` marks rather than on raw rows (see
 :mod:`clickpath.operators.gap_sessions`), so repeated rows, tied times and hot keys
-shrink before any window runs. Per-event outputs join the marks back to the events
-on ``(key, unit)``, which spreads even the largest key over many tasks.
+shrink before any window runs. Per-event outputs shuffle the events once by key and
+time chunk, which spreads even the largest key over many tasks, and join one small
+row per chunk to them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions import decode_key, encode_key, hex_id, key_cols, null_spread
-from clickpath.operators.gap_sessions import gap_sessions
+from clickpath.operators.gap_sessions import chunk_states, gap_sessions
 from clickpath.schema import SESSION_GAP_SECONDS
 
 KEYS = key_cols("userId", "category")
@@ -40,16 +41,11 @@ _SESSION_COLS = ["sessionId", "sessionStartTime", "sessionEndTime"]
 
 
 def _time_sorted(tagged: DataFrame) -> DataFrame:
-    """Sort tagged events by ``eventTime``, nulls first.
+    """Sort tagged events by ``eventTime``, nulls first, and drop their ``spread``.
 
-    A global sort samples its input to choose range bounds, which would run the
-    join and id hashing above it twice. A hash shuffle on ``(sessionId,
-    eventTime)`` first makes the sample read shuffled rows instead; hashing on the
-    time as well spreads even a session that spans weeks.
+    The spread lets the sort deal a large block of null-time rows over many tasks.
     """
-    return tagged.repartition("sessionId", "eventTime").orderBy(
-        F.col("eventTime").asc_nulls_first()
-    )
+    return tagged.orderBy(F.col("eventTime").asc_nulls_first(), "spread").drop("spread")
 
 
 def _unit(unit: str) -> tuple:
@@ -157,6 +153,44 @@ def session_table(
     )
 
 
+def _tagged(events: DataFrame, gap_seconds: int, unit: str, chunk: int | None) -> DataFrame:
+    """:func:`tag_sessions` with the column ``spread`` that divides null-time rows."""
+    _, per_second, default_chunk = _unit(unit)
+    gap, chunk = gap_seconds * per_second, chunk or default_chunk
+    times = _encoded(events.select("userId", "category", "eventTime"), unit).where(F.col("eventTime").isNotNull())
+    marks = times.select(*KEYS, "t", F.col("eventTime").alias("lo"), F.col("eventTime").alias("hi"), F.lit(1).alias("n"))
+    states = chunk_states(marks, KEYS, gap, chunk).withColumn("spread", F.lit(0))
+
+    place = [*KEYS, "chunk", "spread"]
+    forward = Window.partitionBy(*place).orderBy("eventTime")
+    so_far = forward.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = Window.partitionBy(*place).orderBy(F.desc("eventTime")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    t, before, after = F.col("t"), F.col("prev_t"), F.col("next_t")
+    rows = (
+        _encoded(events, unit)
+        .withColumns({"chunk": F.floor(t / F.lit(chunk)), "spread": null_spread("eventTime")})
+        .withColumns({"prev_t": F.lag("t").over(forward), "next_t": F.lead("t").over(forward)})
+        .join(states, on=place, how="left")
+        .withColumn("opens", F.when(before.isNull(), F.col("first_opens")).otherwise(t - before > gap))
+        .withColumn("closes", F.when(after.isNull(), F.col("last_closes")).otherwise(after - t > gap))
+    )
+    own_start = F.last(F.when(F.col("opens"), F.col("eventTime")), ignorenulls=True).over(so_far)
+    own_end = F.last(F.when(F.col("closes"), F.col("eventTime")), ignorenulls=True).over(ahead)
+    rows = rows.withColumns({
+        "start_lo": F.coalesce(own_start, "carried_lo"),
+        "end_hi": F.coalesce(own_end, "carried_hi"),
+        "seq": F.coalesce(F.col("opens_before") + F.sum(F.col("opens").cast("long")).over(so_far), F.lit(0)),
+    })
+    return rows.select(
+        *events.columns,
+        session_id("userId", "category", "start_lo").alias("sessionId"),
+        F.col("start_lo").alias("sessionStartTime"),
+        F.col("end_hi").alias("sessionEndTime"),
+        "seq",
+        "spread",
+    )
+
+
 def tag_sessions(
     events: DataFrame,
     gap_seconds: int = SESSION_GAP_SECONDS,
@@ -166,26 +200,10 @@ def tag_sessions(
     """All input rows and columns, plus ``sessionId``, ``sessionStartTime`` and
     ``sessionEndTime`` and the key's session ordinal ``seq`` (0 for null times).
 
-    The per-key session assignment is computed on marks and joined back on
-    ``(userId, category, t)``. Null-time rows are spread over many join partitions
-    by a hash of their content, because they match no mark anyway.
+    Events are shuffled once, by key and time chunk. What a chunk must know of its
+    neighbours comes from the key and time columns alone, as one row per chunk.
     """
-    timed, _ = _assigned_marks(events, gap_seconds, unit, chunk)
-    lookup = timed.select(
-        *KEYS, "t", F.lit(0).alias("spread"), "start_lo", "end_hi", "seq"
-    )
-    enc = _encoded(events, unit)
-    enc = enc.withColumn(
-        "spread", F.when(F.col("t").isNull(), null_spread(events.columns)).otherwise(F.lit(0))
-    )
-    joined = enc.join(lookup, on=[*KEYS, "t", "spread"], how="left")
-    return joined.select(
-        *events.columns,
-        session_id("userId", "category", "start_lo").alias("sessionId"),
-        F.col("start_lo").alias("sessionStartTime"),
-        F.col("end_hi").alias("sessionEndTime"),
-        F.coalesce(F.col("seq"), F.lit(0)).alias("seq"),
-    )
+    return _tagged(events, gap_seconds, unit, chunk).drop("spread")
 
 
 def sessionize(
@@ -202,17 +220,15 @@ def sessionize(
     sorted by ``eventTime`` (nulls first) unless ``sort`` is false, which saves a
     range shuffle when the caller aggregates further.
     """
-    tagged = tag_sessions(events, gap_seconds, "second", chunk_seconds)
-    out = tagged.select(
-        "userId", "category", "product", "eventTime", "eventType", *_SESSION_COLS
-    )
-    return _time_sorted(out) if sort else out
+    tagged = _tagged(events, gap_seconds, "second", chunk_seconds)
+    out = tagged.select("userId", "category", "product", "eventTime", "eventType", *_SESSION_COLS, "spread")
+    return _time_sorted(out) if sort else out.drop("spread")
 
 
 def sessionize_millis(
     events: DataFrame,
     gap_seconds: int = SESSION_GAP_SECONDS,
-    chunk_millis: int = 60_000,
+    chunk_millis: int = 3_600_000,
     sort: bool = True,
 ) -> DataFrame:
     """Sessions on millisecond gaps, keeping every input column in input order.
@@ -220,9 +236,8 @@ def sessionize_millis(
     Like :func:`sessionize`, but times are cut to milliseconds before subtracting,
     so events at 0 s and 300.5 s form two sessions here and one there.
     """
-    tagged = tag_sessions(events, gap_seconds, "milli", chunk_millis)
-    out = tagged.select(*events.columns, *_SESSION_COLS)
-    return _time_sorted(out) if sort else out
+    out = _tagged(events, gap_seconds, "milli", chunk_millis).drop("seq")
+    return _time_sorted(out) if sort else out.drop("spread")
 
 
 def session_durations(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -285,15 +300,12 @@ def event_gaps(events: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     Plan: ``lag`` runs per ``(key, time chunk)``, and the first row of each chunk
     takes the latest time of the key's previous chunk from a per-chunk summary.
     Null-time rows need no window (their previous time is null) and are spread
-    over partitions by content.
+    over partitions in turn.
     """
     t = F.floor(F.unix_seconds("eventTime") / F.lit(chunk_seconds))
     enc = events.select(
         "*", *encode_key("userId"), *encode_key("category"), t.alias("chunk")
-    ).withColumn(
-        "spread",
-        F.when(F.col("chunk").isNull(), null_spread(events.columns)).otherwise(F.lit(0)),
-    )
+    ).withColumn("spread", null_spread("eventTime"))
     in_chunk = Window.partitionBy(*KEYS, "chunk", "spread").orderBy(
         F.col("eventTime").asc_nulls_first(),
         F.col("product").asc_nulls_first(),

@@ -1,8 +1,7 @@
 """The batch reporting job over exported CSV click files.
 
-It reads the files once per branch that needs raw events, sessionizes once and
-keeps that result for the two reports built on sessions, then delivers five
-outputs in a fixed order:
+It parses the files once, sessionizes once and keeps that result for the two reports
+built on sessions, then delivers five outputs in a fixed order:
 
 1. ``sessionize``: every click with its whole-second session, sorted by time;
 2. ``sessionize_sql``: the millisecond sessions, input columns kept;
@@ -10,9 +9,9 @@ outputs in a fixed order:
 4. ``user_duration_buckets``: users per category and time-spent bucket;
 5. ``top_products``: the largest per-user product dwell totals per category.
 
-Each output is shown on the console and counted. The shared session result is
-persisted with ``MEMORY_AND_DISK``; a lost executor only costs the recomputation
-of its partitions from the files.
+Each output is computed once, then counted and shown on the console. Parsed events,
+sessions and the output in hand are persisted with ``MEMORY_AND_DISK``; a lost executor
+only costs the recomputation of its partitions from the files.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpath import operators as ops
@@ -45,11 +43,11 @@ RUN_SCHEMA = T.StructType(
 def report_plans(events: DataFrame, sessioned: DataFrame, n: int = TOP_N) -> dict[str, DataFrame]:
     """The five outputs as lazy plans, keyed by name in delivery order.
 
-    ``events`` are raw events; ``sessioned`` is ``sessionize(events, sort=False)``
-    (ideally persisted), shared by the median and bucket reports.
+    ``events`` are raw events; ``sessioned`` is ``sessionize(events)`` (ideally
+    persisted), the first output and the base of the median and bucket reports.
     """
     return {
-        "sessionize": sessioned.orderBy(F.col("eventTime").asc_nulls_first()),
+        "sessionize": sessioned,
         "sessionize_sql": ops.sessionize_millis(events),
         "median_session_duration": ops.sessioned_median_duration(sessioned),
         "user_duration_buckets": ops.sessioned_user_buckets(sessioned),
@@ -66,21 +64,26 @@ def run_reports(
 ) -> DataFrame:
     """Run the reporting job over CSV export files and describe the run.
 
-    Every output is shown (when ``show``), handed to ``sink`` (when given, e.g. a
-    table writer) and counted. Returns one row per output, ``output`` and ``rows``,
+    Every output is counted, shown (when ``show``) and handed to ``sink`` (when given,
+    e.g. a table writer). Returns one row per output, ``output`` and ``rows``,
     in delivery order.
     """
-    events = read_events_csv(spark, paths)
-    sessioned = ops.sessionize(events, sort=False).persist(StorageLevel.MEMORY_AND_DISK)
+    events = read_events_csv(spark, paths).persist(StorageLevel.MEMORY_AND_DISK)
+    sessioned = ops.sessionize(events).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = []
         for name, out in report_plans(events, sessioned, n).items():
+            if out is not sessioned:
+                out.persist(StorageLevel.MEMORY_AND_DISK)
+            counts.append((name, out.count()))
             if show:
                 print(f"== {name}")
                 out.show(truncate=False)
             if sink is not None:
                 sink(name, out)
-            counts.append((name, out.count()))
+            if out is not sessioned:
+                out.unpersist()
     finally:
         sessioned.unpersist()
+        events.unpersist()
     return spark.createDataFrame(counts, RUN_SCHEMA)

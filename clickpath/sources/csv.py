@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from clickpath.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
-#: Time format of the exports: whole seconds with an optional 1- to 6-digit fraction.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+#: Time format of the exports: whole seconds with an optional 1- to 9-digit fraction, cut to microseconds.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
 
 #: Reader options shared by the file reader and the line parser.
 CSV_OPTIONS = {
@@ -60,12 +60,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse CSV export files held one physical line per row.
 
     ``lines`` has ``file_name``, ``line_no`` (from 1) and ``line``. Line 1 of each
-    file is its header and blank lines carry no row; every other line gives one
-    event, repeated lines included. The parse is a row-local expression, so it
+    file is its header and lines of white space only carry no row; every other line
+    gives one event, repeated lines included. A line may end in its line break. The parse is a row-local expression, so it
     runs in whatever partitions the lines arrive in and never shuffles.
     """
-    data = lines.where((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
-    fields = F.from_csv(F.col("line"), _TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("f")
+    # The file reader also takes every character up to the space as white space.
+    data = lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"))
+    fields = F.from_csv(F.regexp_replace("line", r"[\r\n]+\z", ""), _TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("f")
     parsed = data.select(fields)
     return parsed.select(
         F.col("f.category").alias("category"),

@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickpath.functions import encode_key, hex_id, key_cols
+from clickpath.functions import encode_key, hex_id, key_cols, null_spread
 from clickpath.schema import SESSION_GAP_SECONDS
 
 KEYS = key_cols("userId", "category")
@@ -117,14 +117,13 @@ def _update_key(gap_seconds: int):
             old_arrays = [_EMPTY] * 5
             null_n, version = 0, 0
 
-        new = pd.concat(list(batches), ignore_index=True)
-        timed = new[new["us"].notna()]
-        new_null = len(new) - len(timed)
-        marks = (
-            timed.assign(s=timed["s"].astype("int64"), us=timed["us"].astype("int64"))
-            .groupby("s", sort=False)["us"]
-            .agg(["min", "max", "count"])
-        )
+        # Each batch shrinks to one row per second before it meets the others.
+        new_null, parts = 0, []
+        for batch in batches:
+            timed = batch[~batch["untimed"]]
+            new_null += len(batch) - len(timed)
+            parts.append(timed.groupby("s", sort=False)["us"].agg(["min", "max", "count"]))
+        marks = pd.concat(parts)
         ms = marks.index.to_numpy(dtype=np.int64)
         merged = merge_intervals(
             np.concatenate([old_arrays[0], ms]),
@@ -154,13 +153,18 @@ def _update_key(gap_seconds: int):
             tuple(a.tolist() for a in merged) + (null_n, version)
         )
         if rows:
-            out = pd.DataFrame(rows, columns=["start_us", "end_us", "events", "deleted"])
-            out.insert(0, "category", category)
-            out.insert(0, "userId", user)
-            out["start_us"] = out["start_us"].astype("Int64")
-            out["end_us"] = out["end_us"].astype("Int64")
-            out["version"] = version
-            yield out[[f.name for f in CHANGE_SCHEMA.fields]]
+            starts, ends, events, deleted = zip(*rows)
+            # Whole numbers throughout: a float would round microseconds of far-off years.
+            out = {
+                "userId": user,
+                "category": category,
+                "start_us": pd.array(starts, dtype="Int64"),
+                "end_us": pd.array(ends, dtype="Int64"),
+                "events": events,
+                "version": version,
+                "deleted": deleted,
+            }
+            yield pd.DataFrame(out)[[f.name for f in CHANGE_SCHEMA.fields]]
 
     return update
 
@@ -177,8 +181,9 @@ def session_changes(stream: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     slim = stream.select(
         "userId",
         "category",
-        F.unix_seconds("eventTime").alias("s"),
-        F.unix_micros("eventTime").alias("us"),
+        F.coalesce(F.unix_seconds("eventTime"), F.lit(0)).alias("s"),
+        F.coalesce(F.unix_micros("eventTime"), F.lit(0)).alias("us"),
+        F.col("eventTime").isNull().alias("untimed"),
     )
     changes = slim.groupBy("userId", "category").applyInPandasWithState(
         _update_key(gap_seconds),
@@ -285,6 +290,7 @@ def tag_events(
                 F.floor(F.unix_seconds("sessionEndTime") / width),
             )
         ).alias("bucket"),
+        F.lit(0).alias("spread"),
         "sessionId",
         "sessionStartTime",
         "sessionEndTime",
@@ -294,8 +300,9 @@ def tag_events(
         *encode_key("userId"),
         *encode_key("category"),
         F.floor(F.unix_seconds("eventTime") / width).alias("bucket"),
+        null_spread("eventTime").alias("spread"),
     )
-    joined = enc.join(by_bucket, on=[*KEYS, "bucket"], how="left")
+    joined = enc.join(by_bucket, on=[*KEYS, "bucket", "spread"], how="left")
     null_id = hex_id("userId", "category", F.lit(None).cast("long"))
     return joined.select(
         *events.columns,

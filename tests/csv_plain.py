@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 
-_TIME = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$")
+_TIME = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?$")
 
 
 def split_fields(line: str) -> list[str | None]:
@@ -45,7 +45,7 @@ def parse_time(text: str | None) -> datetime | None:
         return None
     y, mo, d, h, mi, s, frac = m.groups()
     try:
-        micros = int((frac or "").ljust(6, "0"))
+        micros = int((frac or "").ljust(6, "0")[:6])
         return datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), micros, tzinfo=timezone.utc)
     except ValueError:
         return None
@@ -57,6 +57,6 @@ def read_lines(rows) -> list[tuple]:
     for _, line_no, line in rows:
         if line_no == 1 or not line.strip():
             continue
-        f = (split_fields(line) + [None] * 5)[:5]
+        f = (split_fields(line.rstrip("\r\n")) + [None] * 5)[:5]
         out.append((f[0], f[1], f[2], parse_time(f[3]), f[4]))
     return out

@@ -28,6 +28,10 @@ LINES = [
     "",
     " Café & Tea ,Tea,user 6,2025-03-03 10:00:05,PAGE VIEW ",
     "books,X,user 3,n/a,view",
+    "books,X,user 7,2025-03-03 10:00:06.123456789,view",
+    "books,X,user 7,2025-03-03 10:00:07.1234567,view",
+    "books,X,user 8,2025-03-03 10:00:08,page view\n",
+    "\t",
 ]
 
 
@@ -46,12 +50,14 @@ def _collect(df):
 
 def test_python_reading_of_the_lines():
     rows = _expected()
-    assert len(rows) == 12
+    assert len(rows) == 15
     t0 = int(datetime(2025, 3, 3, 10, tzinfo=timezone.utc).timestamp()) * 1_000_000
     assert ("books", "Scala, for Dummies", "user 1", t0, "page view") in rows
     assert ("books", 'The "Big" Book', "user 1", t0 + 1_250_000, "add to cart") in rows
     assert ("books", "NULL", "user 3", None, "view") in rows
     assert ("books", "X", None, None, None) in rows
+    assert ("books", "X", "user 7", t0 + 6_123_456, "view") in rows
+    assert ("books", "X", "user 8", t0 + 8_000_000, "page view") in rows
     assert (" Café & Tea ", "Tea", "user 6", t0 + 5_000_000, "PAGE VIEW ") in rows
 
 
