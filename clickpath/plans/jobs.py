@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath import operators as ops
+from clickpath.operators import shoppers
 from clickpath.operators.ordinal import session_ordinals_sql
+from clickpath.schema import EVENT_COLUMNS
 from clickpath.sources import parse_csv_lines, read_shop_events, read_table
 
 
@@ -104,6 +106,27 @@ def top_products_all_users(spark: SparkSession, folder: str) -> DataFrame:
     return ops.top_products_all_users(_events(spark, folder))
 
 
+def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The buyer's earlier clicks on the product of every purchase."""
+    return shoppers.purchase_attribution(read_table(spark, folder, "purchase_events"), _events(spark, folder))
+
+
+def session_event_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per category that reach a page view, an add to cart and a purchase."""
+    purchases = read_table(spark, folder, "purchase_events").select(*EVENT_COLUMNS)
+    return shoppers.session_event_funnel(_events(spark, folder).select(*EVENT_COLUMNS).unionByName(purchases))
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning shoppers per starting week and later week."""
+    return shoppers.weekly_retention(_events(spark, folder))
+
+
+def category_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Category spellings with their canonical forms and row counts."""
+    return shoppers.category_spelling_report(_events(spark, folder))
+
+
 def ingest_events_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Events parsed from the exported CSV files stored line by line (``event_csv_lines``)."""
     return parse_csv_lines(read_table(spark, folder, "event_csv_lines"))

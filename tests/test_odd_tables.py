@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickpath.operators import engagement_sql, products_sql, sessions_sql
+from clickpath.operators import engagement_sql, products_sql, sessions_sql, shoppers_sql
 from clickpath.plans import jobs
 from tests.csv_plain import read_lines
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -37,6 +37,9 @@ CASES = {
     "product_dwell": (jobs.product_dwell, products_sql.PRODUCT_DWELL_SQL),
     "top_products": (jobs.top_products, products_sql.TOP_PRODUCTS_SQL),
     "top_products_all_users": (jobs.top_products_all_users, products_sql.TOP_PRODUCTS_ALL_USERS_SQL),
+    "purchase_attribution": (jobs.purchase_attribution, shoppers_sql.PURCHASE_ATTRIBUTION_SQL),
+    "session_event_funnel": (jobs.session_event_funnel, shoppers_sql.SESSION_EVENT_FUNNEL_SQL),
+    "category_spelling_report": (jobs.category_spelling_report, shoppers_sql.CATEGORY_SPELLING_REPORT_SQL),
 }
 
 
@@ -44,7 +47,13 @@ CASES = {
 def test_job_matches_sql(spark, name):
     job, sql = CASES[name]
     folder = _odd_dir()
-    assert_same_rows(job(spark, folder), duckdb_rows(folder, sql, ("shop_events",)))
+    assert_same_rows(job(spark, folder), duckdb_rows(folder, sql, ("shop_events", "purchase_events")))
+
+
+def test_retention_matches_sql(spark):
+    folder = _odd_dir()
+    got = jobs.weekly_retention(spark, folder).withColumn("cohortWeek", F.col("cohortWeek").cast("timestamp"))
+    assert_same_rows(got, duckdb_rows(folder, shoppers_sql.WEEKLY_RETENTION_SQL, ("shop_events",)))
 
 
 def test_csv_lines_match_python_reading(spark):
@@ -58,3 +67,18 @@ def test_csv_lines_match_python_reading(spark):
         "category", "product", "userId", F.unix_micros("eventTime"), "eventType"
     )
     assert Counter(tuple(r) for r in parsed.collect()) == want
+
+
+def test_approximate_median_has_a_middle_rank(spark):
+    """Its rank may be off by the session count over the accuracy, one place at least."""
+    folder = _odd_dir()
+    lengths = {}
+    for r in jobs.session_durations(spark, folder).collect():
+        if r.duration is not None:
+            lengths.setdefault(r.category, []).append(r.duration)
+    got = {r.category: r.medDuration for r in jobs.approx_median_session_duration(spark, folder).collect()}
+    assert {c for c, m in got.items() if m is not None} == set(lengths)
+    for category, values in lengths.items():
+        off = len(values) / 10_000 + 1
+        below, upto = sum(v < got[category] for v in values), sum(v <= got[category] for v in values)
+        assert got[category] in values and below - off <= len(values) / 2 <= upto + off

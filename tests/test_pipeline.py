@@ -2,8 +2,11 @@
 
 import os
 import tempfile
+from collections import Counter
 
+from clickpath import operators as ops
 from clickpath.plans.pipeline import REPORT_NAMES, run_reports
+from clickpath.sources import read_events_csv
 
 HEADER = "category,product,userId,eventTime,eventType"
 
@@ -45,6 +48,29 @@ def test_five_outputs_in_order(spark, capsys):
     assert [line[3:] for line in printed.splitlines() if line.startswith("== ")] == list(REPORT_NAMES)
 
 
+def test_outputs_equal_their_operators(spark):
+    folder, got = _write(LINES), {}
+
+    def keep(name, out):
+        got[name] = Counter(map(tuple, out.collect()))
+
+    run_reports(spark, folder, show=False, sink=keep)
+    events = read_events_csv(spark, folder)
+    want = {
+        "sessionize": ops.sessionize(events),
+        "sessionize_sql": ops.sessionize_millis(events),
+        "median_session_duration": ops.median_session_duration(events),
+        "user_duration_buckets": ops.user_duration_buckets(events),
+        "top_products": ops.top_products(events),
+    }
+    assert got == {name: Counter(map(tuple, df.collect())) for name, df in want.items()}
+
+
+def test_empty_folder_gives_zero_rows(spark):
+    rows = [tuple(r) for r in run_reports(spark, tempfile.mkdtemp(prefix="clickpath-job-"), show=False).collect()]
+    assert rows == [(name, 0) for name in REPORT_NAMES]
+
+
 def test_empty_input_gives_zero_rows(spark):
     rows = [tuple(r) for r in run_reports(spark, _write([HEADER]), show=False).collect()]
     assert rows == [(name, 0) for name in REPORT_NAMES]

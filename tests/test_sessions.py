@@ -182,3 +182,29 @@ def test_empty_input(spark):
     assert ops.sessionize(df).count() == 0
     assert ops.median_session_duration(df).count() == 0
     assert ops.session_summaries(df).count() == 0
+
+
+def test_null_times_of_one_key_spread_over_the_partitions(spark):
+    """Half of the rows are one null-time row repeated; no partition may hold them all."""
+    timed = spark.range(20_000).select((F.col("id") % 900).alias("u"), F.timestamp_seconds(F.col("id") * 7).alias("eventTime"))
+    untimed = spark.range(20_000).select(F.lit(7).cast("long").alias("u"), F.lit(None).cast("timestamp").alias("eventTime"))
+    rows = timed.union(untimed).select(
+        F.lit("c").alias("category"), F.lit("P").alias("product"), F.col("u").cast("string").alias("userId"), "eventTime", F.lit("view").alias("eventType")
+    )
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        for out in (ops.sessionize(rows), ops.sessionize_millis(rows), ops.sessionize(rows, sort=False)):
+            sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 40_000 and max(sizes) < 2.2 * 40_000 / 8
+    finally:
+        spark.conf.unset(name)
+
+
+def test_long_timeline_of_one_key(spark):
+    """Half a million minutes of one key: time in proportion to the rows, or this test does not end."""
+    steps = spark.range(500_000).select(
+        F.lit("c").alias("category"), F.lit("P").alias("product"), F.lit("u").alias("userId"),
+        F.timestamp_seconds(F.col("id") * 60 + F.floor(F.col("id") / 1000) * 400).alias("eventTime"), F.lit("view").alias("eventType"),
+    )
+    assert ops.session_windows(steps).count() == 500

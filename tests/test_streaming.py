@@ -1,6 +1,7 @@
 """Streaming sessions: late events, merges, restarts, and the interval merge itself."""
 
 import tempfile
+from datetime import datetime, timezone
 
 import numpy as np
 from hypothesis import given, settings
@@ -70,6 +71,15 @@ def test_tagged_events_match_batch_sessionize(spark):
     _same(got.drop("offset"), want)
 
 
+def test_microseconds_of_a_far_year_beside_a_null_time(spark):
+    feed, out = (tempfile.mkdtemp(prefix="clickpath-far-") for _ in range(2))
+    late = datetime(2400, 1, 1, 0, 0, 0, 123457, tzinfo=timezone.utc)
+    rows = [(i, at(0), "c", "P", "u", t, "view") for i, t in enumerate([late, None])]
+    events = spark.createDataFrame(rows, FEED_SCHEMA)
+    events.coalesce(1).write.mode("append").parquet(feed)
+    _same(maintain_session_summaries(spark, feed, out), ops.session_summaries(events))
+
+
 def _brute_sessions(points, gap):
     pts = sorted(points)
     sessions = []
