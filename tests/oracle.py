@@ -60,13 +60,13 @@ def _rows(pdf: pd.DataFrame, columns: list[str]) -> Counter:
 
 
 def spark_pandas(df: DataFrame) -> pd.DataFrame:
-    """Collect a Spark result for comparison, with timestamps as UTC microseconds."""
+    """Collect a Spark result for comparison, with timestamps and dates as UTC microseconds."""
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     cols = [
-        F.unix_micros(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.TimestampType)
+        F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name)
+        if isinstance(f.dataType, (T.TimestampType, T.DateType))
         else F.col(f.name)
         for f in df.schema.fields
     ]
