@@ -16,6 +16,13 @@ from clickpath.schema import (
 )
 
 
+def median_duration(sessions: DataFrame) -> DataFrame:
+    """Exact median ``duration`` per category of a table of sessions."""
+    return sessions.groupBy("category").agg(
+        F.percentile(F.col("duration"), F.lit(0.5)).cast("double").alias("medDuration")
+    )
+
+
 def median_session_duration(
     events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
@@ -29,10 +36,7 @@ def median_session_duration(
     from every task, so its state grows with the number of distinct durations (at
     most the span in seconds), not with the number of sessions.
     """
-    sessions = session_table(events, gap_seconds)
-    return sessions.groupBy("category").agg(
-        F.percentile(F.col("duration"), F.lit(0.5)).cast("double").alias("medDuration")
-    )
+    return median_duration(session_table(events, gap_seconds))
 
 
 def approx_median_session_duration(

@@ -1,7 +1,7 @@
 """DuckDB SQL that states the session queries row by row, for checking the Spark plans.
 
-Each constant is a complete query over a view ``shop_events`` (or ``event_stream``)
-with the event columns. It is written the plain way, one window over each
+Each constant is a complete query over a view ``shop_events`` with the
+event columns. It is written the plain way, one window over each
 ``(userId, category)`` key, so that it shares no plan with the Spark operators it
 checks. Join conditions use ``IS NOT DISTINCT FROM`` because null is an ordinary key.
 """
@@ -52,7 +52,7 @@ def session_ctes(table: str, per_unit_us: int, gap_units: int, keep_null_times:
     )"""
 
 
-def _tagged(table: str, per_unit_us: int, gap_units: int) -> str:
+def tagged_ctes(table: str, per_unit_us: int, gap_units: int) -> str:
     """CTE ``tagged``: every event with its session's id, bounds and ordinal."""
     return (
         session_ctes(table, per_unit_us, gap_units)
@@ -78,7 +78,7 @@ _MILLI = 1_000
 #: Every event with its whole-second inactivity session (gap above 300 s splits).
 SESSIONIZE_SQL = (
     "WITH"
-    + _tagged("shop_events", _SECOND, 300)
+    + tagged_ctes("shop_events", _SECOND, 300)
     + """
 SELECT userId, category, product, eventTime, eventType,
        sessionId, sessionStartTime, sessionEndTime
@@ -88,7 +88,7 @@ FROM tagged ORDER BY eventTime NULLS FIRST"""
 #: Every event with its millisecond inactivity session, input columns first.
 SESSIONIZE_MILLIS_SQL = (
     "WITH"
-    + _tagged("shop_events", _MILLI, 300_000)
+    + tagged_ctes("shop_events", _MILLI, 300_000)
     + """
 SELECT category, product, userId, eventTime, eventType,
        sessionId, sessionStartTime, sessionEndTime
@@ -99,7 +99,7 @@ FROM tagged ORDER BY eventTime NULLS FIRST"""
 #: null-time rows are session 1 and its timed sessions follow.
 SESSION_ORDINAL_SQL = (
     "WITH"
-    + _tagged("shop_events", _MILLI, 300_000)
+    + tagged_ctes("shop_events", _MILLI, 300_000)
     + """,
     has_null AS (
         SELECT userId, category, max(CASE WHEN t IS NULL THEN 1 ELSE 0 END) AS h
@@ -171,16 +171,3 @@ SELECT userId, category, s_start AS windowStart,
        s_end + INTERVAL 300 SECOND AS windowEnd, events::BIGINT AS events
 FROM sessions"""
 )
-
-#: The stream's events with offset and whole-second session, as if read all at once.
-STREAM_SESSIONIZE_SQL = (
-    "WITH"
-    + _tagged("event_stream", _SECOND, 300)
-    + """
-SELECT "offset", userId, category, product, eventTime, eventType,
-       sessionId, sessionStartTime, sessionEndTime
-FROM tagged"""
-)
-
-#: Session summaries of the stream's events, as if read all at once.
-STREAM_SESSION_SUMMARIES_SQL = session_summaries_sql("event_stream")

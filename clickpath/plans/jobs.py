@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpath import operators as ops
+from clickpath.functions import fresh_folder
 from clickpath.operators import shoppers
+from clickpath.operators.co_views import co_viewed_products as co_views
+from clickpath.operators.double_submits import deduplicated_sessionize as without_double_submits
 from clickpath.operators.ordinal import session_ordinals_sql
 from clickpath.schema import EVENT_COLUMNS
 from clickpath.sources import parse_csv_lines, read_shop_events, read_table
+from clickpath.sources.checked_import import import_csv_lines
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +131,21 @@ def category_spelling_report(spark: SparkSession, folder: str) -> DataFrame:
     return shoppers.category_spelling_report(_events(spark, folder))
 
 
+def deduplicated_sessionize(spark: SparkSession, folder: str) -> DataFrame:
+    """Every click but double submits, with its session among those and among all clicks."""
+    return without_double_submits(_events(spark, folder))
+
+
+def co_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products most often clicked in the same session as each product."""
+    return co_views(_events(spark, folder))
+
+
+def import_events_csv_checked(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exported CSV lines into a new event table by day; returns the lines set aside."""
+    return import_csv_lines(read_table(spark, folder, "event_csv_lines"), fresh_folder(spark, "events-by-day"), fresh_folder(spark, "rejected-lines"))
+
+
 def ingest_events_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Events parsed from the exported CSV files stored line by line (``event_csv_lines``)."""
     return parse_csv_lines(read_table(spark, folder, "event_csv_lines"))

@@ -12,7 +12,7 @@ that does not parse is null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,24 +50,33 @@ def read_events_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def parse_event_time(text) -> "F.Column":
+def parse_event_time(text: Column) -> Column:
     """Parse an export time string as UTC, null when it is not a valid time."""
     # The explicit offset makes the result independent of the session time zone.
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(TIME_FORMAT + " Z"))
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold data: no header (line 1) and none of white space only."""
+    # The file reader also takes every character up to the space as white space.
+    return lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"))
+
+
+def text_fields(line: str) -> Column:
+    """The fields of a line as a struct of texts; a line break at its end is not part of it."""
+    return F.from_csv(F.regexp_replace(line, r"[\r\n]+\z", ""), _TEXT_SCHEMA.simpleString(), CSV_OPTIONS)
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Parse CSV export files held one physical line per row.
 
     ``lines`` has ``file_name``, ``line_no`` (from 1) and ``line``. Line 1 of each
     file is its header and lines of white space only carry no row; every other line
-    gives one event, repeated lines included. A line may end in its line break. The parse is a row-local expression, so it
-    runs in whatever partitions the lines arrive in and never shuffles.
+    gives one event, repeated lines included. A line may end in its line break. The parse is
+    a row-local expression, so it runs in whatever partitions the lines arrive in and never
+    shuffles.
     """
-    # The file reader also takes every character up to the space as white space.
-    data = lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"))
-    fields = F.from_csv(F.regexp_replace("line", r"[\r\n]+\z", ""), _TEXT_SCHEMA.simpleString(), CSV_OPTIONS).alias("f")
-    parsed = data.select(fields)
+    parsed = data_lines(lines).select(text_fields("line").alias("f"))
     return parsed.select(
         F.col("f.category").alias("category"),
         F.col("f.product").alias("product"),

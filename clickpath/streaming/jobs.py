@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickpath.operators.engagement import median_duration
 from clickpath.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION_GAP_SECONDS
 from clickpath.streaming.sessions import (
     CHANGE_SCHEMA,
@@ -87,6 +88,22 @@ def maintain_session_summaries(
     return current_sessions(read_log(spark, p["changes"], _CHANGE_LOG_SCHEMA))
 
 
+def maintain_median_session_duration(
+    spark: SparkSession,
+    feed_dir: str,
+    out_dir: str,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    files_per_trigger: int = 8,
+) -> DataFrame:
+    """Bring the session log under ``out_dir`` up to date with the feed and return the exact
+    median session length per category: ``category, medDuration``.
+
+    The medians come from the sessions as they are now, so late events that lengthen or join
+    sessions correct them."""
+    sessions = maintain_session_summaries(spark, feed_dir, out_dir, gap_seconds, files_per_trigger)
+    return median_duration(sessions)
+
+
 def maintain_sessionize(
     spark: SparkSession,
     feed_dir: str,

@@ -51,6 +51,14 @@ def parse_time(text: str | None) -> datetime | None:
         return None
 
 
+def unfit(line: str) -> str | None:
+    """Why a line of data does not fit the event schema, or None."""
+    fields = split_fields(line.rstrip("\r\n"))
+    if len(fields) != 5:
+        return "field count"
+    return "eventTime" if fields[3] is not None and parse_time(fields[3]) is None else None
+
+
 def read_lines(rows) -> list[tuple]:
     """Events from ``(file_name, line_no, line)`` rows: header and blank lines skipped."""
     out = []

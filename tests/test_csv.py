@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from clickpath.sources import parse_csv_lines, read_events_csv
 from clickpath.schema import EVENT_COLUMNS
-from tests.csv_plain import read_lines
+from clickpath.sources.checked_import import import_csv_lines
+from tests.csv_plain import read_lines, unfit
 
 HEADER = "category,product,userId,eventTime,eventType"
 
@@ -77,6 +78,19 @@ def test_line_parser(spark):
     assert _collect(parse_csv_lines(lines)) == _expected()
 
 
+def test_checked_import_divides_the_lines(spark):
+    rows = [("f.csv", i + 1, line) for i, line in enumerate(LINES)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    folder = tempfile.mkdtemp(prefix="clickpath-import-")
+    rejects = import_csv_lines(lines, f"{folder}/events", f"{folder}/rejects")
+    data = [r for r in rows[1:] if r[2].strip()]
+    assert sorted(tuple(r) for r in rejects.collect()) == [(*r, unfit(r[2])) for r in data if unfit(r[2])]
+    fits = [r for r in data if not unfit(r[2])]
+    loaded = spark.read.parquet(f"{folder}/events")
+    assert _collect(loaded) == _collect(parse_csv_lines(spark.createDataFrame(fits, lines.schema))) and len(fits) == loaded.count() > 5
+    assert {str(r.day) for r in loaded.select("day").distinct().collect()} == {"2025-03-03"}
+
+
 def test_header_only_file_gives_no_rows(spark):
     folder = tempfile.mkdtemp(prefix="clickpath-csv-")
     with open(os.path.join(folder, "empty.csv"), "w", encoding="utf-8") as f:

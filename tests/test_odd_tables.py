@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from clickpath.operators import engagement_sql, products_sql, sessions_sql, shoppers_sql
+from clickpath.operators import co_views_sql, double_submits_sql, engagement_sql, products_sql, sessions_sql, shoppers_sql
 from clickpath.plans import jobs
-from tests.csv_plain import read_lines
+from tests.csv_plain import read_lines, unfit
 from tests.oracle import assert_same_rows, duckdb_rows
 
 def _odd_dir():
@@ -37,6 +37,8 @@ CASES = {
     "product_dwell": (jobs.product_dwell, products_sql.PRODUCT_DWELL_SQL),
     "top_products": (jobs.top_products, products_sql.TOP_PRODUCTS_SQL),
     "top_products_all_users": (jobs.top_products_all_users, products_sql.TOP_PRODUCTS_ALL_USERS_SQL),
+    "co_viewed_products": (jobs.co_viewed_products, co_views_sql.CO_VIEWED_PRODUCTS_SQL),
+    "deduplicated_sessionize": (jobs.deduplicated_sessionize, double_submits_sql.DEDUPLICATED_SESSIONIZE_SQL),
     "purchase_attribution": (jobs.purchase_attribution, shoppers_sql.PURCHASE_ATTRIBUTION_SQL),
     "session_event_funnel": (jobs.session_event_funnel, shoppers_sql.SESSION_EVENT_FUNNEL_SQL),
     "category_spelling_report": (jobs.category_spelling_report, shoppers_sql.CATEGORY_SPELLING_REPORT_SQL),
@@ -69,6 +71,13 @@ def test_csv_lines_match_python_reading(spark):
     assert Counter(tuple(r) for r in parsed.collect()) == want
 
 
+def test_lines_set_aside_match_python_reading(spark):
+    folder = _odd_dir()
+    lines = spark.read.parquet(f"{folder}/event_csv_lines.parquet").collect()
+    want = Counter((r.file_name, r.line_no, r.line, why) for r in lines if r.line_no > 1 and r.line.strip() and (why := unfit(r.line)))
+    assert want and Counter(tuple(r) for r in jobs.import_events_csv_checked(spark, folder).collect()) == want
+
+
 def test_approximate_median_has_a_middle_rank(spark):
     """Its rank may be off by the session count over the accuracy, one place at least."""
     folder = _odd_dir()

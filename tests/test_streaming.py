@@ -1,5 +1,6 @@
 """Streaming sessions: late events, merges, restarts, and the interval merge itself."""
 
+import os
 import tempfile
 from datetime import datetime, timezone
 
@@ -8,7 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickpath import operators as ops
-from clickpath.streaming import FEED_SCHEMA, maintain_session_summaries, maintain_sessionize, merge_intervals
+from clickpath.streaming import (
+    FEED_SCHEMA,
+    compact_session_store,
+    create_session_store,
+    maintain_median_session_duration,
+    maintain_session_summaries,
+    maintain_sessionize,
+    merge_feed,
+    merge_intervals,
+    stored_sessions,
+)
 from tests.oracle import spark_pandas
 from tests.rows import at
 
@@ -71,6 +82,42 @@ def test_tagged_events_match_batch_sessionize(spark):
     _same(got.drop("offset"), want)
 
 
+def test_medians_follow_late_events(spark):
+    feed, out = (tempfile.mkdtemp(prefix="clickpath-median-") for _ in range(2))
+    offset = 0
+    for i, batch in enumerate(ARRIVALS):
+        offset = _land(spark, feed, batch, offset)
+        got = maintain_median_session_duration(spark, feed, out, files_per_trigger=1)
+        _same(got, ops.median_session_duration(spark.createDataFrame(_rows(ARRIVALS[: i + 1]), FEED_SCHEMA)))
+
+
+def test_stored_sessions_take_in_the_feed(spark):
+    feed, table = (tempfile.mkdtemp(prefix="clickpath-store-") for _ in range(2))
+    create_session_store(spark.createDataFrame(_rows(ARRIVALS[:1]), FEED_SCHEMA), table)
+    offset = 0
+    for i, batch in enumerate(ARRIVALS):
+        offset = _land(spark, feed, batch, offset)
+        merge_feed(spark, feed, table, files_per_trigger=1)
+        want = ops.session_summaries(spark.createDataFrame(_rows(ARRIVALS[:1] + ARRIVALS[: i + 1]), FEED_SCHEMA))
+        _same(stored_sessions(spark, table), want)
+        if i == 1:  # the last batch then meets compacted sessions
+            compact_session_store(spark, table)
+            _same(stored_sessions(spark, table), want)
+
+
+def test_a_repeated_micro_batch_counts_once(spark):
+    feed, table = (tempfile.mkdtemp(prefix="clickpath-store-") for _ in range(2))
+    events = spark.createDataFrame(_rows(ARRIVALS), FEED_SCHEMA)
+    create_session_store(events.limit(0), table)
+    events.coalesce(1).write.mode("append").parquet(feed)
+    merge_feed(spark, feed, table)
+    for mark in ("0", ".0.crc"):  # as if the job had stopped just before it wrote them
+        os.remove(f"{table}/checkpoint/commits/{mark}")
+    merge_feed(spark, feed, table)
+    assert spark.read.parquet(f"{table}/commits").where("first = 0").count() == 2
+    _same(stored_sessions(spark, table), ops.session_summaries(events))
+
+
 def test_microseconds_of_a_far_year_beside_a_null_time(spark):
     feed, out = (tempfile.mkdtemp(prefix="clickpath-far-") for _ in range(2))
     late = datetime(2400, 1, 1, 0, 0, 0, 123457, tzinfo=timezone.utc)
