@@ -82,8 +82,9 @@ _CUES = {
     "card": re.compile(r"\b(?:card|visa|mastercard|credit)\W*(?:\w+\W+)?$", re.I),
     "phone": re.compile(r"\b(?:phone|tel|call|mobile|cell|fax|telephone)\W*(?:\w+\W+)?$", re.I),
 }
+#: Forms of whole spans. The part of an address before the (at) has at most 64 characters.
 _SHAPES = {
-    "email": re.compile(r"[\w.%+-]+ ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+", re.I),
+    "email": re.compile(r"[\w.%+-]{1,64}+ ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+", re.I),
     "ip": re.compile(r"[0-9]{1,3}(?: ?[.] ?[0-9]{1,3}| ?[(\[]dot[)\]] ?[0-9]{1,3}){3}", re.I),
     "card": re.compile(r"[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){3}|[0-9]{16}"),
     "phone": re.compile(r"(?:00[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
