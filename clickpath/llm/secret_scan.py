@@ -44,9 +44,18 @@ ORDINARY_CHANGES = 0.2
 FALSE_DISCOVERIES = 0.01
 MASK = "[SECRET]"
 
+#: A piece of a text: 4096 characters and on to a character that no secret or token reaches over.
+#: A space counts as one unless it may stand next to the sign of an assignment.
+PIECE = r"""(?s).{1,4096}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<![:=\x20])\x20(?![:=\x20])|\z)"""
+
 _OPEN, _CLOSE = "\u0001", "\u0002"
 
 
+def _pieces(text: Column) -> Column:
+    """A text cut where no match is cut, so that the work on a long text grows with its length only."""
+    return F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Array of (start, end, value) for every match, in code points with the end exclusive."""
     plain = F.translate(text, _OPEN + _CLOSE, "\u0003\u0003")  # no pattern matches either character
@@ -179,9 +188,22 @@ def secret_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    scanned = stored(docs.select(F.col(id_col), known_secrets(text).alias("known"), tested_tokens(text).alias("tokens")), "secret-tokens")
-    limits = discovery_limits(scanned.select(F.explode("tokens").alias("t")).select("t.*"))
-    return scanned.select(id_col, "known", _random_secrets(F.col("tokens"), F.col("known"), limits).alias("random"))
+    pieces = F.transform(_pieces(text), lambda p: F.struct(F.length(p).alias("size"), known_secrets(p).alias("known"), tested_tokens(p).alias("tokens")))
+    scanned = stored(docs.select(F.col(id_col), pieces.alias("pieces")), "secret-tokens")
+    limits = discovery_limits(scanned.select(F.explode(F.flatten("pieces.tokens")).alias("t")).select("t.*"))
+    random = F.transform("pieces", lambda p: _random_secrets(p["tokens"], p["known"], limits))
+    return scanned.select(id_col, _joined(F.col("pieces.known")).alias("known"), _joined(random).alias("random"))
+
+
+def _joined(spans: Column) -> Column:
+    """The spans of all pieces as one array, counted from the start of the text."""
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all"))
+    starts = F.aggregate("pieces.size", none, lambda s, n: F.struct((s["at"] + n).alias("at"), F.concat(s["all"], F.array(s["at"])).alias("all")), lambda s: s["all"])
+
+    def moved(own: Column, at: Column) -> Column:
+        return F.transform(own, lambda s: F.struct((s["start"] + at).alias("start"), (s["end"] + at).alias("end"), s["kind"].alias("kind")))
+
+    return F.flatten(F.zip_with(spans, starts, moved))
 
 
 def mask_secrets(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
@@ -191,10 +213,14 @@ def mask_secrets(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     replaced together.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    limits = discovery_limits(docs.select(F.explode(tested_tokens(text)).alias("t")).select("t.size_class", "t.surprise"))
-    known = known_secrets(text)
-    spans = F.concat(known, _let(known, lambda k: _random_secrets(tested_tokens(text), k, limits)))
-    return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), _let(F.array_sort(spans), lambda s: _masked(text, s))))
+    tokens = F.flatten(F.transform(_pieces(text), tested_tokens))
+    limits = discovery_limits(docs.select(F.explode(tokens).alias("t")).select("t.size_class", "t.surprise"))
+
+    def masked(piece: Column) -> Column:
+        spans = _let(known_secrets(piece), lambda k: F.concat(k, _random_secrets(tested_tokens(piece), k, limits)))
+        return _let(F.array_sort(spans), lambda s: _masked(piece, s))
+
+    return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), F.array_join(F.transform(_pieces(text), masked), "")))
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -137,3 +138,17 @@ def test_contained_items_equal_plain_containment(spark):
     assert contained_items(table, tests.limit(0)).count() == 0
 
 
+def test_secrets_of_a_long_text_count_from_its_start(spark):
+    # Made-up credentials, far apart and next to every kind of place at which a long text is cut.
+    parts = [f"{'x' * (i % 97)} é{sep}token = 'abc{i:05d}'{sep}" for i, sep in enumerate([" ", "  ", "\n", ", ", "\U0001f600"] * 600)]
+    text = "".join(parts)
+    found = secret_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [text[s.start : s.end] for s in found.known] == [f"token = 'abc{i:05d}" for i in range(len(parts))]
+    masked = mask_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text
+    assert masked == re.sub(r"token = 'abc[0-9]{5}", "[SECRET]", text)
+
+
+def test_a_long_dotted_number_is_read_quickly():
+    start = time.process_time()
+    assert model_spans("12." * 30_000, span_weights()) == []
+    assert time.process_time() - start < 30  # with work that grows as the square it takes minutes
