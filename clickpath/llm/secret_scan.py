@@ -3,14 +3,17 @@
 Known formats are found by pattern. Other long tokens are tested for randomness. Each
 token's encoding is inferred from its characters, and against a uniform draw from that
 alphabet run a chi-squared test of the character counts, a runs test and a test of
-serial correlation; a token that fails one is not random. How often the token changes
-between lower case, upper case and digits then gives the probability that ordinary text
-looks like it. Those probabilities are controlled for false discoveries by length
-class over all documents, since long tokens are rarer and easier to tell.
+serial correlation; a token that fails one is not random. Passing them is no proof, as
+short words pass too. So the token's likelihood as a uniform draw is compared with that
+as ordinary text, by its characters and by how often it changes between lower case,
+upper case and digits. The ratio bounds the probability that ordinary text looks like
+it. Those probabilities are controlled for false discoveries by length class over all
+documents, since long tokens are rarer and easier to tell.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +44,9 @@ ENCODINGS = {
 MAX_DEVIATION = 3.3
 #: Share of neighbouring characters of different classes in ordinary tokens, at most.
 ORDINARY_CHANGES = 0.2
+#: Letters a to z in 1000 letters of ordinary text: the mean of English, French, German and
+#: Spanish, with a tenth dealt out evenly for names and other languages.
+ORDINARY_LETTERS = (82, 19, 33, 45, 132, 17, 21, 32, 67, 7, 9, 45, 29, 73, 60, 21, 9, 65, 72, 66, 41, 15, 14, 6, 11, 8)
 FALSE_DISCOVERIES = 0.01
 MASK = "[SECRET]"
 
@@ -92,14 +98,19 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def randomness(token: Column) -> Column:
-    """Largest of the three test statistics of a token, each near standard normal for a uniform draw."""
-    body = F.rtrim(token, F.lit("="))
+def _alphabet(body: Column) -> Column:
+    """All characters of the encoding inferred for a token without its padding."""
     alphabet = F.lit(ENCODINGS[""])
     for pattern, letters in reversed(ENCODINGS.items()):
         if pattern:
             alphabet = F.when(body.rlike(pattern), F.lit(letters)).otherwise(alphabet)
-    chars = F.split(body, "")
+    return alphabet
+
+
+def randomness(token: Column) -> Column:
+    """Largest of the three test statistics of a token, each near standard normal for a uniform draw."""
+    body = F.rtrim(token, F.lit("="))
+    alphabet, chars = _alphabet(body), F.split(body, "")
 
     def tests(x: Column) -> Column:
         body, alphabet, chars = x["body"], x["alphabet"], x["chars"]
@@ -124,14 +135,25 @@ def randomness(token: Column) -> Column:
 
 
 def surprise(token: Column) -> Column:
-    """Minus the log of a bound on the chance that ordinary text changes character class so often."""
-    classes = F.translate(token, _DIGITS + _LOWER + _LOWER.upper(), "0" * 10 + "a" * 26 + "A" * 26)
-    changes = F.length(F.regexp_replace(classes, "0+|a+|A+|[^0aA]+", "x")) - 1
-    pairs = F.length(token) - 1
-    share = F.least(changes / pairs, F.lit(1 - 1e-9))
-    gain = share * F.log(share / ORDINARY_CHANGES) + (1 - share) * F.log((1 - share) / (1 - ORDINARY_CHANGES))
-    # Rounded down to 0.01 and at most 700, so that the values to rank stay few.
-    return F.when(share > ORDINARY_CHANGES, F.least(F.floor(pairs * gain * 100) / 100, F.lit(700.0))).otherwise(F.lit(0.0))
+    """Minus the log of a bound on the chance that ordinary text looks as random as a token.
+
+    The bound is the token's likelihood as ordinary text over that as a uniform draw from
+    its encoding: on average over ordinary text the inverse is at most 1, so it exceeds x
+    with a chance of at most 1/x.
+    """
+    letters = [math.log(1000 / n) for n in ORDINARY_LETTERS]
+    rarity = F.array(*map(F.lit, [math.log(10)] * 10 + letters * 2 + [math.log(4)] * 4))  # as in the last encoding
+
+    def ratio(body: Column) -> Column:
+        classes = F.translate(body, _DIGITS + _LOWER + _LOWER.upper(), "0" * 10 + "a" * 26 + "A" * 26)
+        changes = F.length(F.regexp_replace(classes, "0+|a+|A+|[^0aA]+", "x")) - 1
+        stays = F.length(body) - 1 - changes
+        rare = F.aggregate(F.split(body, ""), F.lit(0.0), lambda s, c: s + F.coalesce(F.get(rarity, F.position(c, F.lit(ENCODINGS[""])) - 1), F.lit(0.0)))
+        ordinary = rare - stays * math.log(1 - ORDINARY_CHANGES) - changes * math.log(ORDINARY_CHANGES / 3)
+        return ordinary - F.length(body) * F.log(F.length(_alphabet(body)).cast("double"))
+
+    # Rounded down to 0.01 and between 0 and 700, so that the values to rank stay few.
+    return F.greatest(F.least(F.floor(_let(F.rtrim(token, F.lit("=")), ratio) * 100) / 100, F.lit(700.0)), F.lit(0.0))
 
 
 def tested_tokens(text: Column) -> Column:

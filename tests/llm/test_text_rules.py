@@ -111,6 +111,27 @@ def test_random_tokens_are_found_and_masked(spark):
     assert [r.text for r in masked.orderBy("doc_id").collect()] == ["use [SECRET] now", texts[1], texts[2], "[SECRET] and [SECRET]", None]
 
 
+def test_rare_random_tokens_are_found_in_every_encoding(spark):
+    """One token in a hundred is a made-up key; the others are words run together, paths and names."""
+    pick = random.Random(8)
+    words = "the and number international werden zwischen maison toujours ciudad nuestro user settings page value default of share list".split()
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = {"HEX": digits + upper[:6], "base32": upper + "234567", "lower": digits + lower, "mixed": digits + upper + lower, "base64": digits + upper + lower + "+/"}
+    forms = ["".join, "-".join, "/".join, lambda w: "".join(w).upper(), lambda w: "".join(x.title() for x in w), lambda w: "_".join(w) + "_2024"]
+
+    def ordinary():
+        return pick.choice(forms)(pick.choices(words, k=pick.randrange(5, 9)))
+
+    texts = [(f"{name} {size}", "".join(pick.choices(letters, k=size))) for name, letters in alphabets.items() for size in (20, 24, 32, 48) for _ in range(100)]
+    texts += [("ordinary", " ".join(ordinary() for _ in range(99))) for _ in texts]
+    docs = spark.createDataFrame([(f"{name} #{i}", text) for i, (name, text) in enumerate(texts)], "doc_id string, text string")
+    found = Counter()
+    for r in secret_spans(docs).collect():
+        found[r.doc_id.split(" #")[0]] += len(r.random)
+    assert found.pop("ordinary") <= 0.02 * sum(found.values())
+    assert {name: n for name, n in found.items() if n < (80 if name.endswith("20") else 90)} == {}
+
+
 def test_contained_items_equal_plain_containment(spark):
     pick = random.Random(6)
     words = [f"w{i}" for i in range(5000)]
