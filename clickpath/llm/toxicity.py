@@ -2,7 +2,9 @@
 
 Besides a weight for each term the model learns a short vector for it; the product of
 two vectors scores the pair. A group mention next to an insult can so count for more
-than the two alone, which a sum of term weights cannot express.
+than the two alone, which a sum of term weights cannot express. Training sees every
+term but the rarest, also those that say nothing by themselves; weights and vectors that
+do not help shrink to zero.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def term_slots(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A factorization machine over the terms that told the labels apart in training."""
+    """A factorization machine over the terms that kept a weight or a vector in training."""
 
     number: np.ndarray  # per slot its row in the arrays below, or -1
     weights: np.ndarray
@@ -43,51 +45,62 @@ class FactorModel:
         rows = rows[rows >= 0]
         v = self.vectors[rows]
         pairs = v.sum(axis=0) ** 2 - (v * v).sum(axis=0)
-        return float(self.bias + self.weights[rows].sum() + 0.5 * pairs.sum())
+        return float(self.bias + self.weights[rows].sum() + pair_scale(slots) * pairs.sum())
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.margin(term_slots(text)), -30, 30))))
 
 
-def telling_terms(rows: list[np.ndarray], labels: np.ndarray, most: int = 4096, least_docs: int = 3, least_gain: float = 10.8) -> np.ndarray:
-    """Slots whose presence depends on the label by a chi-squared test, strongest first."""
-    counts = np.zeros((2, 1 << SLOT_BITS))
-    for slots, label in zip(rows, labels):
-        counts[label, slots] += 1
-    sizes = np.bincount(labels, minlength=2).astype(float)
-    seen, total = counts.sum(axis=0), sizes.sum()
-    cross = counts[1] * (sizes[0] - counts[0]) - counts[0] * (sizes[1] - counts[1])
-    gain = total * cross**2 / np.maximum(seen * (total - seen) * sizes[0] * sizes[1], 1e-9)
-    fit = np.flatnonzero((seen >= least_docs) & (gain >= least_gain))
-    return fit[np.argsort(-gain[fit], kind="stable")][:most]
+def pair_scale(slots: np.ndarray) -> float:
+    """Factor of the pairs' sum, so that the many chance pairs of a long text do not outweigh its terms."""
+    return 0.5 / max(len(slots), 1) ** 0.5
 
 
-def fit_factors(rows: list[np.ndarray], labels: np.ndarray, passes: int = 15, rate: float = 0.1, decay: float = 1e-3, seed: int = 0) -> FactorModel:
-    """Fit by adaptive gradient steps on the logistic loss."""
-    terms = telling_terms(rows, labels)
+def fit_factors(
+    rows: list[np.ndarray],
+    labels: np.ndarray,
+    passes: int = 8,
+    rate: float = 0.1,
+    least_docs: int = 3,
+    weight_cut: float = 0.05,
+    vector_cut: float = 0.02,
+    seed: int = 0,
+) -> FactorModel:
+    """Fit by adaptive gradient steps on the logistic loss, over all terms in at least ``least_docs`` texts.
+
+    After each pass every weight moves towards zero by ``weight_cut`` and every vector gets
+    shorter by ``vector_cut``, so only terms and pairs that keep helping stay.
+    """
+    terms = np.flatnonzero(np.bincount(np.concatenate(rows), minlength=1 << SLOT_BITS) >= least_docs)
     number = np.full(1 << SLOT_BITS, -1, np.int32)
     number[terms] = np.arange(len(terms))
     random = np.random.default_rng(seed)
-    weights, vectors = np.zeros(len(terms)), random.normal(0, 0.05, (len(terms), FACTORS))
-    weight_sum, vector_sum, bias, bias_sum = np.full(len(terms), 1e-6), np.full(vectors.shape, 1e-6), 0.0, 1e-6
+    weights, vectors = np.zeros(len(terms)), random.normal(0, 0.02, (len(terms), FACTORS))
+    # Sums that start at 10 keep the first steps of rare terms small.
+    weight_sum, vector_sum, bias, bias_sum = np.full(len(terms), 10.0), np.full(vectors.shape, 10.0), 0.0, 1e-6
     known = [n[n >= 0] for n in (number[r] for r in rows)]
+    scales = [pair_scale(r) for r in rows]
     for _ in range(passes):
         for i in random.permutation(len(rows)):
-            own = known[i]
+            own, scale = known[i], scales[i]
             v = vectors[own]
             total = v.sum(axis=0)
-            margin = bias + weights[own].sum() + 0.5 * (total**2 - (v * v).sum(axis=0)).sum()
+            margin = bias + weights[own].sum() + scale * (total**2 - (v * v).sum(axis=0)).sum()
             error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[i]
             bias_sum += error**2
             bias -= rate * error / np.sqrt(bias_sum)
             if len(own):
-                step = error + decay * weights[own]
-                weight_sum[own] += step**2
-                weights[own] -= rate * step / np.sqrt(weight_sum[own])
-                step = error * (total - v) + decay * v
+                weight_sum[own] += error**2
+                weights[own] -= rate * error / np.sqrt(weight_sum[own])
+                step = 2 * scale * error * (total - v)
                 vector_sum[own] += step**2
                 vectors[own] -= rate * step / np.sqrt(vector_sum[own])
-    return FactorModel(number, weights.astype(np.float32), vectors.astype(np.float32), float(bias))
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - weight_cut, 0)
+        vectors *= np.maximum(1 - vector_cut / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), 0)
+    kept = np.flatnonzero((weights != 0) | vectors.any(axis=1))
+    number[terms] = -1
+    number[terms[kept]] = np.arange(len(kept))
+    return FactorModel(number, weights[kept].astype(np.float32), vectors[kept].astype(np.float32), float(bias))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", sample_size: int = 8000, id_col: str = "doc_id", text_col: str = "text") -> FactorModel:

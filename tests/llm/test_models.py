@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,7 +11,7 @@ from tokenizers.models import Unigram
 from clickpath.llm.quality import fit_quality_model, quality_score
 from clickpath.llm.samples import fold, labelled_sample
 from clickpath.llm.token_count import SPACE, UnigramVocabulary, token_count
-from clickpath.llm.toxicity import fit_toxicity_model, toxicity_score
+from clickpath.llm.toxicity import fit_factors, fit_toxicity_model, term_slots, toxicity_score
 
 WORDS = [a + b for a in ("ba", "ke", "mi", "lo", "tu", "ra", "se") for b in ("nd", "rt", "ll", "st", "m", "n", "ck")]
 
@@ -51,6 +52,20 @@ def test_toxicity_model_learns_a_pair_of_terms(spark):
     assert accuracy(docs, labels, toxicity_score("text", model), "toxic") > 0.97
 
 
+def test_toxicity_model_learns_a_pair_of_neutral_terms():
+    """Each term is in half of the toxic and half of the clean texts; only the pair tells them apart."""
+    pick = random.Random(4)
+    rows, labels = [], []
+    for _ in range(4000):
+        words = [f"v{int(5000 * pick.random() ** 2)}" for _ in range(60)]
+        first, second = pick.random() < 0.5, pick.random() < 0.5
+        rows.append(term_slots(" ".join(words + ["insultword"] * first + ["groupword"] * second)))
+        labels.append(int(first == second))
+    model = fit_factors(rows[:3000], np.array(labels[:3000]))
+    right = [(model.margin(r) > 0) == bool(label) for r, label in zip(rows[3000:], labels[3000:])]
+    assert sum(right) > 0.95 * len(right)
+
+
 @pytest.mark.parametrize(("fit", "score", "label"), [(fit_quality_model, quality_score, "quality"), (fit_toxicity_model, toxicity_score, "toxic")])
 def test_models_without_labels_and_odd_texts(spark, fit, score, label):
     docs = spark.createDataFrame([(1, None, 7), (1, None, 7), (2, "", 7), (None, "a b", 7), (3, "x " * 200_000, 7)], "doc_id long, text string, score int")
