@@ -4,7 +4,7 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
 usual form. A semi-Markov conditional random field adds those in other forms, such as a
 phone number without its country or an address written with "(at)". It scores whole
 spans, so it can use how a number is grouped or whether its check digit fits, and a
-dynamic program over spans of bounded length picks boundaries and types together.
+dynamic program over possible spans picks boundaries and types together.
 """
 
 from __future__ import annotations
@@ -29,9 +29,6 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Longest span, in word and punctuation tokens, that the random field considers.
-MAX_TOKENS = 16
-
 
 def luhn_ok(digits: str) -> bool:
     """Whether the last digit is the right check digit."""
@@ -74,7 +71,12 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 # The random field.
 
-_CLUE = re.compile(r"[0-9]{2}|[(\[]at[)\]]", re.I)
+#: Every form below holds one of these.
+_CLUE = re.compile(r"[0-9]{2}|[(\[](?:at|dot)[)\]]|[0-9] ?[.] ?[0-9] ?[.] ?[0-9]", re.I)
+#: Characters read before and after a clue: more than the 64 of an address and a space before its (at).
+_AROUND = 66
+_AT, _SITE = r"[(\[]at[)\]]", r" ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+"
+_AT_SITE = re.compile(_AT + _SITE, re.I)
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_+")
 _CUES = {
     "email": re.compile(r"\b(?:e-?mail|mail|write|contact)\W*(?:\w+\W+)?$", re.I),
@@ -84,7 +86,7 @@ _CUES = {
 }
 #: Forms of whole spans. The part of an address before the (at) has at most 64 characters.
 _SHAPES = {
-    "email": re.compile(r"[\w.%+-]{1,64}+ ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+", re.I),
+    "email": re.compile(r"[\w.%+-]{1,64}+ ?" + _AT + _SITE, re.I),
     "ip": re.compile(r"[0-9]{1,3}(?: ?[.] ?[0-9]{1,3}| ?[(\[]dot[)\]] ?[0-9]{1,3}){3}", re.I),
     "card": re.compile(r"[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){3}|[0-9]{16}"),
     "phone": re.compile(r"(?:00[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
@@ -113,12 +115,12 @@ def _features(text: str, start: int, end: int, kind: str) -> list[float]:
 
 
 def _candidates(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, int, list[float]]]:
-    """Spans of at most ``MAX_TOKENS`` tokens with a possible form: first, last + 1, kind, features."""
+    """Spans with a possible form: first, last + 1, kind, features."""
     at_end = {end: j for j, (_, end) in enumerate(tokens)}
     out = []
     for i, (start, _) in enumerate(tokens):
         for k, kind in enumerate(KINDS):
-            if (m := _SHAPES[kind].match(text, start)) and (j := at_end.get(m.end())) is not None and j - i < MAX_TOKENS:
+            if (m := _SHAPES[kind].match(text, start)) and (j := at_end.get(m.end())) is not None:
                 out.append((i, j + 1, k, _features(text, start, m.end(), kind)))
     return out
 
@@ -213,22 +215,25 @@ def span_weights(copies: int = 6, steps: int = 150, rate: float = 0.5, decay: fl
 def model_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
     """Spans that the random field finds in a text.
 
-    Only stretches around digits or a written-out "(at)" can hold any; each is decoded
-    by itself.
+    Only stretches around digits or a written-out "(at)" or "(dot)" can hold any; each is
+    decoded by itself, and reaches to the end of every address that begins in it.
     """
     out, done = [], 0
     clue = _CLUE.search(text)
     while clue:
-        start = max(done, clue.start() - 60)
-        end = clue.end() + 60
-        while (following := _CLUE.search(text, clue.end(), end)) is not None:
-            clue, end = following, following.end() + 60
+        start, end = max(done, clue.start() - _AROUND), 0
+        following = clue
+        while following is not None:
+            clue = following
+            site = _AT_SITE.match(text, clue.start())
+            end = max(end, clue.end() + _AROUND, site.end() if site else 0)
+            following = _CLUE.search(text, clue.end(), end)
         tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
         if spans := _candidates(text, tokens):
             scores = np.array([float(weights[k] @ f) for _, _, k, f in spans])
             out += [(KINDS[spans[s][2]], tokens[spans[s][0]][0], tokens[spans[s][1] - 1][1]) for s in _best(len(tokens), spans, scores)]
         done = out[-1][2] if out else 0
-        clue = _CLUE.search(text, max(end - 60, done))
+        clue = _CLUE.search(text, max(clue.end(), done))
     return out
 
 

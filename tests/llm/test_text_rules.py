@@ -39,6 +39,11 @@ def test_personal_data_patterns_equal_plain_expressions():
     [
         ("please call (212) 555-0143 after six", ["phone (212) 555-0143"]),
         ("write to jane.roe (at) mail.example.com today", ["email jane.roe (at) mail.example.com"]),
+        ("the host 8[dot]8[dot]8[dot]8 is down", ["ip 8[dot]8[dot]8[dot]8"]),
+        ("server 1 . 2 . 3 . 4 is down", ["ip 1 . 2 . 3 . 4"]),
+        ("write to jroe (at) cs (dot) ox (dot) ac (dot) uk today", ["email jroe (at) cs (dot) ox (dot) ac (dot) uk"]),
+        (f"mail jroe (at) {'long-name.' * 12}example.org today", [f"email jroe (at) {'long-name.' * 12}example.org"]),
+        (f"mail {'j' * 64} (at) example.org today", [f"email {'j' * 64} (at) example.org"]),
         ("order 1234567890123456 has shipped in 2024", []),
         ("serial A212-555-0143-77 of the set", []),
         ("no digits or clues at all", []),
