@@ -73,24 +73,28 @@ def mix_sources(
     The expected number of rows is ``size_factor`` times the input's. All columns are
     kept as they are, and ``copy`` (1, 2, ..) numbers a document's copies; an input
     column of that name is replaced. A null source is a source of its own, and its
-    weight is 0 if weights are named. Rows with equal ids share one draw. An empty
-    table gives no rows.
+    weight is 0 if weights are named. Rows with equal ids share one draw; rows without
+    an id are told apart by their content. An empty table gives no rows.
     """
     rates = source_rates(docs, source_col, weights, size_factor)
     few = rates.count() <= MAX_BROADCAST_SOURCES
     steps = F.greatest(F.ceil(F.col("rate") / _STEP_RATE), F.lit(1)).cast("int")
     rates = rates.select(F.struct("source").alias("key"), steps.alias("steps"), poisson_table(F.col("rate") / steps).alias("table"))
-    draws = F.transform(F.sequence(F.lit(1), F.col("steps")), lambda k: uniform(F.col("id"), k, seed=seed))
+    draws = F.transform(F.sequence(F.lit(1), F.col("steps")), lambda k: uniform(F.col("id"), F.col("content"), k, seed=seed))
     repeats = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter("table", lambda p: p <= u)))
     # The document's own columns stay inside one struct, so that none clashes with the columns used here.
+    doc = F.struct(*[c for c in docs.columns if c != "copy"])
     rows = docs.select(
-        F.struct(F.col(source_col).alias("source")).alias("key"), F.col(id_col).alias("id"), F.struct(*[c for c in docs.columns if c != "copy"]).alias("doc")
+        F.struct(F.col(source_col).alias("source")).alias("key"),
+        F.col(id_col).alias("id"),
+        F.when(F.col(id_col).isNull(), F.xxhash64(F.to_json(doc))).alias("content"),
+        doc.alias("doc"),
     )
     drawn = (
         rows.join(F.broadcast(rates) if few else rates, "key")
         .withColumn("n", repeats)
         .filter("n > 0")
-        .select("doc", "id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
-        .withColumn("order", F.xxhash64(F.lit(seed + 1), "id", "copy"))
+        .select("doc", "id", "content", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+        .withColumn("order", F.xxhash64(F.lit(seed + 1), "id", "content", "copy"))
     )
     return drawn.repartition("order").sortWithinPartitions("order").select("doc.*", "copy")

@@ -96,3 +96,10 @@ def test_mixing_odd_tables(spark):
     assert mix_sources(docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"a": -1})
+
+
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i}", "large") for i in range(600)] + [(i, "text", f"small {i % 6}") for i in range(120)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).filter("source = 'large'").collect()
+    assert 60 < len(mixed) < 150  # 103 on average
+    assert len({r.text for r in mixed}) > 50
