@@ -1,8 +1,8 @@
 """Corpus jobs: each applies one operator to the stored tables under a folder.
 
 ``folder`` holds the tables as ``<folder>/<table>.parquet``: ``documents`` (doc_id,
-text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url, html).
+text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from clickpath.functions.storage import fresh_folder
 from clickpath.llm.decontamination import contained_items
 from clickpath.llm.mixing import mix_sources
 from clickpath.llm.near_duplicates import fingerprint_hex, near_duplicate_groups
+from clickpath.llm.nearest_vectors import nearest_vectors
 from clickpath.llm.personal_data import KINDS, personal_spans
 from clickpath.llm.quality import fit_quality_model, quality_score
 from clickpath.llm.repetition import repetition_signals
@@ -126,3 +127,9 @@ def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None
     """Tokens in every document, by a vocabulary file (by default the one in ``$TOKENIZER_DIR``)."""
     pieces = UnigramVocabulary.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return read_table(spark, folder, "documents").select("doc_id", token_count("text", pieces).alias("n_tokens"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, vectors.filter("id % 20 = 0"), 20)

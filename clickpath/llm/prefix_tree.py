@@ -24,8 +24,6 @@ from clickpath.llm.arrow_rows import batches_of, rows_of
 from clickpath.llm.digests import content_digest
 from clickpath.llm.tables import stored
 
-SHARD_BITS = 12  # a shard covers 4096 consecutive conversation ids
-BLOCK = 256  # positions of a shard that are indexed at a time
 ROOT = bytes(16)
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -56,12 +54,12 @@ class _Position:
         self.words[turn] = words
 
 
-def _walk(open_nodes: list[tuple], index: dict[int, _Position], last: int | None, shard: int) -> Iterator[tuple]:
+def _walk(open_nodes: list[tuple], index: dict[int, _Position], last: int | None, shard: int, base: int) -> Iterator[tuple]:
     """Rows of all nodes below ``open_nodes`` up to the position before ``last``.
 
     Nodes at ``last`` have their children in the next block and replace the open nodes.
     """
-    stack, base = list(open_nodes), shard << SHARD_BITS
+    stack = list(open_nodes)
     open_nodes.clear()
     while stack:
         entry = stack.pop()
@@ -79,13 +77,13 @@ def _walk(open_nodes: list[tuple], index: dict[int, _Position], last: int | None
             stack.append((depth + 1, blake2b(node + turn, digest_size=16).digest(), node, child, below.words[turn]))
 
 
-def _shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shard_nodes(batches: Iterator[pa.RecordBatch], shard_bits: int, block_size: int) -> Iterator[pa.RecordBatch]:
     """Nodes of each shard's own tree, from turns in order of shard and position."""
 
     def nodes() -> Iterator[tuple]:
         for shard, rows in groupby(rows_of(batches), itemgetter(0)):
-            open_nodes: list[tuple] = []
-            for block, turns in groupby(rows, lambda r: max(r[1] - 1, 0) // BLOCK):
+            base, open_nodes = shard << shard_bits, []
+            for block, turns in groupby(rows, lambda r: max(r[1] - 1, 0) // block_size):
                 index: dict[int, _Position] = defaultdict(_Position)
                 everyone = 0
                 for _, position, member, turn, words in turns:
@@ -94,8 +92,8 @@ def _shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         index[position].add(member, turn, words)
                 if block == 0:
                     open_nodes = [(0, ROOT, None, everyone, 0)]
-                yield from _walk(open_nodes, dict(index), (block + 1) * BLOCK, shard)
-            yield from _walk(open_nodes, {}, None, shard)
+                yield from _walk(open_nodes, dict(index), (block + 1) * block_size, shard, base)
+            yield from _walk(open_nodes, {}, None, shard, base)
 
     return batches_of(nodes(), _LOCAL)
 
@@ -128,7 +126,7 @@ def _subtree_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return batches_of(parts(), _PARTIAL)
 
 
-def prefix_tree(turns: DataFrame, ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def prefix_tree(turns: DataFrame, ids: DataFrame | None = None, *, shard_bits: int = 12, block_size: int = 256) -> tuple[DataFrame, DataFrame]:
     """The tree of all beginnings of conversations, and where each conversation ends in it.
 
     ``turns`` has ``conv_id`` (a whole number), ``turn`` (any orderable type, nulls first),
@@ -148,27 +146,27 @@ def prefix_tree(turns: DataFrame, ids: DataFrame | None = None) -> tuple[DataFra
     their content, and repeated rows are turns of their own. Rows without ``conv_id`` are
     left out. Without any conversation both tables are empty.
 
-    A conversation's turns are numbered in one task, which spills to disk if it must. Any
-    other step holds at most one block of positions of a shard.
+    A shard covers ``2 ** shard_bits`` consecutive ids and is indexed ``block_size`` positions
+    at a time, which bounds what a task holds. A conversation's turns are numbered in one
+    task, which spills to disk if it must.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
     rows = turns.select(conv_id, "turn", content_digest(role, text).alias("content"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"))
     if ids is not None:
         rows = rows.unionByName(ids.select(conv_id), allowMissingColumns=True)
-    shard = F.shiftright("conv_id", SHARD_BITS)
+    shard = F.shiftright("conv_id", shard_bits)
     in_order = Window.partitionBy("shard", "conv_id").orderBy(F.col("content").isNotNull(), F.col("turn").asc_nulls_first(), "content")
     placed = (
         rows.filter("conv_id is not null")
         .withColumn("shard", shard)
         .repartition("shard")
         .withColumn("position", F.count("content").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .select("shard", "position", (F.col("conv_id") - F.shiftleft("shard", SHARD_BITS)).alias("member"), "content", "words")
+        .select("shard", "position", (F.col("conv_id") - F.shiftleft("shard", shard_bits)).alias("member"), "content", "words")
         .sortWithinPartitions("shard", "position")
     )
-    local = stored(
-        placed.mapInArrow(_shard_nodes, "shard long, depth long, node binary, parent binary, first long, convs long, words long, ends array<long>"), "shard-trees"
-    )
+    schema = "shard long, depth long, node binary, parent binary, first long, convs long, words long, ends array<long>"
+    local = stored(placed.mapInArrow(lambda batches: _shard_nodes(batches, shard_bits, block_size), schema), "shard-trees")
 
     everywhere = Window.partitionBy("node")
     merged = local.select("shard", "depth", "node", "parent", "first", "words", "convs", F.size("ends").alias("ended")).select(
