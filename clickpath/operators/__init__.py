@@ -10,7 +10,6 @@ from clickpath.operators.engagement import (
     user_duration_buckets,
     user_session_time_buckets,
 )
-from clickpath.operators.gap_sessions import gap_sessions
 from clickpath.operators.products import (
     product_dwell,
     product_visits,
@@ -27,7 +26,6 @@ from clickpath.operators.sessions import (
     sessionize,
     sessionize_millis,
     tag_sessions,
-    time_marks,
 )
 
 __all__ = [
@@ -35,7 +33,6 @@ __all__ = [
     "category_session_counts",
     "duration_bucket",
     "event_gaps",
-    "gap_sessions",
     "median_session_duration",
     "product_dwell",
     "product_visits",
@@ -48,7 +45,6 @@ __all__ = [
     "sessionize",
     "sessionize_millis",
     "tag_sessions",
-    "time_marks",
     "top_products",
     "top_products_all_users",
     "user_category_spans",

@@ -11,11 +11,10 @@ gap to the previous event exceeds the threshold; a gap of exactly the threshold
 continues the session and equal times never split one. All null-time events of a
 key form one more session whose bounds are null. Sessions have no maximum length.
 
-The work runs on distinct ``(key, time unit)`` marks rather than on raw rows (see
-:mod:`clickpath.operators.gap_sessions`), so repeated rows, tied times and hot keys
-shrink before any window runs. Per-event outputs shuffle the events once by key and
-time chunk, which spreads even the largest key over many tasks, and join one small
-row per chunk to them.
+Events of a key within one stretch of time as long as the gap are always in the same
+session. So events are first reduced to one row per key and stretch, before anything is
+shuffled, which shrinks bursts, repeated rows and busy keys alike. Sessions come from these
+rows, and where every event is wanted with its session, it is joined to the row of its stretch.
 """
 
 from __future__ import annotations
@@ -23,19 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import decode_key, encode_key, hex_id, key_cols, null_spread
-from clickpath.operators.gap_sessions import chunk_states, gap_sessions
+from clickpath.functions import encode_key, hex_id, key_cols, null_spread
 from clickpath.schema import SESSION_GAP_SECONDS
 
 KEYS = key_cols("userId", "category")
 
-#: Time units a session can be measured in: truncation to the unit, units per
-#: second and the default chunk width (in units) of the two-level plan.
-_UNITS = {
-    "second": (F.unix_seconds, 1, 3_600),
-    "milli": (F.unix_millis, 1_000, 60_000),
-    "micro": (F.unix_micros, 1_000_000, 60_000_000),
-}
+#: Time units a session can be measured in: cutting a time to the unit, and units per second.
+_UNITS = {"second": (F.unix_seconds, 1), "milli": (F.unix_millis, 1_000), "micro": (F.unix_micros, 1_000_000)}
 
 _SESSION_COLS = ["sessionId", "sessionStartTime", "sessionEndTime"]
 
@@ -48,56 +41,40 @@ def _time_sorted(tagged: DataFrame) -> DataFrame:
     return tagged.orderBy(F.col("eventTime").asc_nulls_first(), "spread").drop("spread")
 
 
-def _unit(unit: str) -> tuple:
-    if unit not in _UNITS:
-        raise ValueError(f"unit must be one of {sorted(_UNITS)}, got {unit!r}")
-    return _UNITS[unit]
+def _stretch(gap_seconds: int, unit: str) -> Column:
+    """The number of the stretch of time, as long as the gap, that holds an event; null without a time."""
+    in_unit, per_second = _UNITS[unit]
+    return F.floor(in_unit("eventTime") / max(gap_seconds * per_second, 1))
 
 
-def _encoded(events: DataFrame, unit: str) -> DataFrame:
-    trunc, _, _ = _unit(unit)
-    return events.select(
-        "*", *encode_key("userId"), *encode_key("category"), trunc(F.col("eventTime")).alias("t")
+def _session_parts(events: DataFrame, gap_seconds: int, unit: str) -> DataFrame:
+    """First and last event and number of events per user, category and stretch of time."""
+    return events.groupBy("userId", "category", _stretch(gap_seconds, unit).alias("stretch")).agg(
+        F.min("eventTime").alias("sessionStartTime"), F.max("eventTime").alias("sessionEndTime"), F.count("*").alias("events")
     )
 
 
-def time_marks(events: DataFrame, unit: str = "second") -> DataFrame:
-    """One row per distinct ``(userId, category, t)``, where ``t`` is the event time
-    truncated to ``unit``, with the earliest (``lo``) and latest (``hi``) event time
-    there and the number of events ``n``. Null times give one ``t = null`` row per key.
+def _numbered(parts: DataFrame, gap_seconds: int, unit: str) -> DataFrame:
+    """The parts with ``seq``, the ordinal of their session among those of the key, 0 without a time."""
+    in_unit, per_second = _UNITS[unit]
+    in_order = Window.partitionBy("userId", "category").orderBy("sessionStartTime", "sessionEndTime")
+    reached = F.max(in_unit("sessionEndTime")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # Parts without a time come first and have no end, so the next part opens session 1.
+    opens = F.col("sessionStartTime").isNotNull() & F.coalesce(in_unit("sessionStartTime") - reached > gap_seconds * per_second, F.lit(True))
+    return parts.withColumn("opens", opens.cast("long")).withColumn("seq", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("opens")
 
-    Keys are in the encoded form of :func:`clickpath.functions.encode_key`. The
-    aggregation is partial before the shuffle, so a hot key or repeated rows cost
-    one row per map task and mark.
-    """
-    return (
-        _encoded(events.select("userId", "category", "eventTime"), unit)
-        .groupBy(*KEYS, "t")
-        .agg(
-            F.min("eventTime").alias("lo"),
-            F.max("eventTime").alias("hi"),
-            F.count(F.lit(1)).alias("n"),
-        )
-    )
 
+def join_sessions(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, unit: str = "second") -> DataFrame:
+    """The sessions that result when those of several sets of events are taken together.
 
-def _assigned_marks(
-    events: DataFrame, gap_seconds: int, unit: str, chunk: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Timed marks with their sessions, and the null-time marks."""
-    _, per_second, default_chunk = _unit(unit)
-    marks = time_marks(events, unit)
-    timed = gap_sessions(
-        marks.where(F.col("t").isNotNull()),
-        KEYS,
-        gap=gap_seconds * per_second,
-        chunk=chunk or default_chunk,
+    ``parts`` and the result have ``userId, category, sessionStartTime, sessionEndTime,
+    events``; the result also has ``seq``, which numbers a key's sessions from 1 (0 for the
+    one without times). Even the busiest key has few rows: its time span over the gap, for
+    each set of events.
+    """
+    return _numbered(parts, gap_seconds, unit).groupBy("userId", "category", "seq").agg(
+        F.min("sessionStartTime").alias("sessionStartTime"), F.max("sessionEndTime").alias("sessionEndTime"), F.sum("events").alias("events")
     )
-    # ``t`` is null exactly when ``eventTime`` is. Filtering on the raw column lets
-    # the scan push ``IsNull(eventTime)`` down, so row groups without null times
-    # are skipped from their footers instead of read in full for a rare case.
-    untimed = time_marks(events.where(F.col("eventTime").isNull()), unit)
-    return timed, untimed
 
 
 def session_id(user: Column | str, category: Column | str, start: Column | str) -> Column:
@@ -110,12 +87,7 @@ def session_id(user: Column | str, category: Column | str, start: Column | str)
     )
 
 
-def session_table(
-    events: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    unit: str = "second",
-    chunk: int | None = None,
-) -> DataFrame:
+def session_table(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, unit: str = "second") -> DataFrame:
     """One row per session.
 
     Columns: ``userId, category, sessionId, sessionStartTime, sessionEndTime,
@@ -123,28 +95,10 @@ def session_table(
     seconds of the start (null for the null-time session); ``seq`` numbers a key's
     timed sessions from 1 in time order and is 0 for its null-time session.
     """
-    timed, untimed = _assigned_marks(events, gap_seconds, unit, chunk)
-    timed_sessions = timed.where("opens").select(
-        *KEYS,
-        F.col("start_lo").alias("sessionStartTime"),
-        F.col("end_hi").alias("sessionEndTime"),
-        F.col("events"),
-        F.col("seq"),
-    )
-    untimed_sessions = untimed.select(
-        *KEYS,
-        F.lit(None).cast("timestamp").alias("sessionStartTime"),
-        F.lit(None).cast("timestamp").alias("sessionEndTime"),
-        F.col("n").alias("events"),
-        F.lit(0).cast("long").alias("seq"),
-    )
-    both = timed_sessions.unionByName(untimed_sessions)
-    return both.select(
-        decode_key("userId"),
-        decode_key("category"),
-        session_id(decode_key("userId"), decode_key("category"), "sessionStartTime").alias(
-            "sessionId"
-        ),
+    return join_sessions(_session_parts(events, gap_seconds, unit), gap_seconds, unit).select(
+        "userId",
+        "category",
+        session_id("userId", "category", "sessionStartTime").alias("sessionId"),
         "sessionStartTime",
         "sessionEndTime",
         "events",
@@ -153,65 +107,44 @@ def session_table(
     )
 
 
-def _tagged(events: DataFrame, gap_seconds: int, unit: str, chunk: int | None) -> DataFrame:
+def _tagged(events: DataFrame, gap_seconds: int, unit: str) -> DataFrame:
     """:func:`tag_sessions` with the column ``spread`` that divides null-time rows."""
-    _, per_second, default_chunk = _unit(unit)
-    gap, chunk = gap_seconds * per_second, chunk or default_chunk
-    times = _encoded(events.select("userId", "category", "eventTime"), unit).where(F.col("eventTime").isNotNull())
-    marks = times.select(*KEYS, "t", F.col("eventTime").alias("lo"), F.col("eventTime").alias("hi"), F.lit(1).alias("n"))
-    states = chunk_states(marks, KEYS, gap, chunk).withColumn("spread", F.lit(0))
-
-    place = [*KEYS, "chunk", "spread"]
-    forward = Window.partitionBy(*place).orderBy("eventTime")
-    so_far = forward.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = Window.partitionBy(*place).orderBy(F.desc("eventTime")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    t, before, after = F.col("t"), F.col("prev_t"), F.col("next_t")
-    rows = (
-        _encoded(events, unit)
-        .withColumns({"chunk": F.floor(t / F.lit(chunk)), "spread": null_spread("eventTime")})
-        .withColumns({"prev_t": F.lag("t").over(forward), "next_t": F.lead("t").over(forward)})
-        .join(states, on=place, how="left")
-        .withColumn("opens", F.when(before.isNull(), F.col("first_opens")).otherwise(t - before > gap))
-        .withColumn("closes", F.when(after.isNull(), F.col("last_closes")).otherwise(after - t > gap))
-    )
-    own_start = F.last(F.when(F.col("opens"), F.col("eventTime")), ignorenulls=True).over(so_far)
-    own_end = F.last(F.when(F.col("closes"), F.col("eventTime")), ignorenulls=True).over(ahead)
-    rows = rows.withColumns({
-        "start_lo": F.coalesce(own_start, "carried_lo"),
-        "end_hi": F.coalesce(own_end, "carried_hi"),
-        "seq": F.coalesce(F.col("opens_before") + F.sum(F.col("opens").cast("long")).over(so_far), F.lit(0)),
-    })
-    return rows.select(
-        *events.columns,
-        session_id("userId", "category", "start_lo").alias("sessionId"),
-        F.col("start_lo").alias("sessionStartTime"),
-        F.col("end_hi").alias("sessionEndTime"),
+    session = Window.partitionBy("userId", "category", "seq")
+    bounds = {"sessionStartTime": F.min("sessionStartTime").over(session), "sessionEndTime": F.max("sessionEndTime").over(session)}
+    timed = _session_parts(events.where(F.col("eventTime").isNotNull()), gap_seconds, unit)
+    parts = _numbered(timed, gap_seconds, unit).withColumns(bounds).select(
+        *encode_key("userId"),
+        *encode_key("category"),
+        "stretch",
+        F.lit(0).alias("spread"),
+        session_id("userId", "category", "sessionStartTime").alias("sessionId"),
+        *bounds,
         "seq",
+    )
+    rows = events.select(
+        F.struct("*").alias("event"), *encode_key("userId"), *encode_key("category"), _stretch(gap_seconds, unit).alias("stretch"), null_spread("eventTime").alias("spread")
+    )
+    return rows.join(parts, [*KEYS, "stretch", "spread"], "left").select(
+        "event.*",
+        F.coalesce("sessionId", session_id("event.userId", "event.category", "sessionStartTime")).alias("sessionId"),
+        "sessionStartTime",
+        "sessionEndTime",
+        F.coalesce("seq", F.lit(0)).alias("seq"),
         "spread",
     )
 
 
-def tag_sessions(
-    events: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    unit: str = "second",
-    chunk: int | None = None,
-) -> DataFrame:
+def tag_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, unit: str = "second") -> DataFrame:
     """All input rows and columns, plus ``sessionId``, ``sessionStartTime`` and
     ``sessionEndTime`` and the key's session ordinal ``seq`` (0 for null times).
 
-    Events are shuffled once, by key and time chunk. What a chunk must know of its
-    neighbours comes from the key and time columns alone, as one row per chunk.
+    Events are shuffled at most once, by key and stretch of time, to meet the one row that
+    holds the session of their stretch.
     """
-    return _tagged(events, gap_seconds, unit, chunk).drop("spread")
+    return _tagged(events, gap_seconds, unit).drop("spread")
 
 
-def sessionize(
-    events: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    chunk_seconds: int = 3_600,
-    sort: bool = True,
-) -> DataFrame:
+def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sort: bool = True) -> DataFrame:
     """Tag every click with its session: id, start and end.
 
     Gaps are measured on whole seconds (fractions dropped before subtracting).
@@ -220,23 +153,18 @@ def sessionize(
     sorted by ``eventTime`` (nulls first) unless ``sort`` is false, which saves a
     range shuffle when the caller aggregates further.
     """
-    tagged = _tagged(events, gap_seconds, "second", chunk_seconds)
+    tagged = _tagged(events, gap_seconds, "second")
     out = tagged.select("userId", "category", "product", "eventTime", "eventType", *_SESSION_COLS, "spread")
     return _time_sorted(out) if sort else out.drop("spread")
 
 
-def sessionize_millis(
-    events: DataFrame,
-    gap_seconds: int = SESSION_GAP_SECONDS,
-    chunk_millis: int = 3_600_000,
-    sort: bool = True,
-) -> DataFrame:
+def sessionize_millis(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sort: bool = True) -> DataFrame:
     """Sessions on millisecond gaps, keeping every input column in input order.
 
     Like :func:`sessionize`, but times are cut to milliseconds before subtracting,
     so events at 0 s and 300.5 s form two sessions here and one there.
     """
-    out = _tagged(events, gap_seconds, "milli", chunk_millis).drop("seq")
+    out = _tagged(events, gap_seconds, "milli").drop("seq")
     return _time_sorted(out) if sort else out.drop("spread")
 
 

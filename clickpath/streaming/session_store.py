@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.operators.sessions import session_id, session_table
+from clickpath.operators.sessions import join_sessions, session_id, session_table
 from clickpath.schema import SESSION_GAP_SECONDS
 from clickpath.streaming.jobs import read_feed
 
@@ -28,26 +28,6 @@ _COMMITS = "first long, last long, part string"
 _SESSIONS = "userId string, category string, sessionStartTime timestamp, sessionEndTime timestamp, events long"
 
 
-def join_sessions(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The sessions that result when those of several sets of events are taken together.
-
-    ``parts`` and the result have ``userId, category, sessionStartTime, sessionEndTime,
-    events``. A key's sessions are more than the gap apart within each set, so the rows of
-    even the busiest key are few: its time span over the gap, for each set.
-    """
-    keys = ["userId", "category"]
-    in_order = Window.partitionBy(*keys).orderBy("sessionStartTime", "sessionEndTime")
-    reached = F.max(F.unix_seconds("sessionEndTime")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    # The rows without a time come first and have no end, so they form session 0.
-    opens = F.col("sessionStartTime").isNotNull() & F.coalesce(F.unix_seconds("sessionStartTime") - reached > gap_seconds, F.lit(True))
-    numbered = parts.withColumn("opens", opens.cast("int")).withColumn("number", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (
-        numbered.groupBy(*keys, "number")
-        .agg(F.min("sessionStartTime").alias("sessionStartTime"), F.max("sessionEndTime").alias("sessionEndTime"), F.sum("events").alias("events"))
-        .drop("number")
-    )
-
-
 def _add_part(sessions: DataFrame, table_dir: str, first: int, last: int) -> None:
     part = f"part-{uuid.uuid4().hex}"
     sessions.select("userId", "category", "sessionStartTime", "sessionEndTime", "events").write.parquet(f"{table_dir}/sessions/{part}")
