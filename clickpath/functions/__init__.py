@@ -9,6 +9,6 @@ from clickpath.functions.columns import (
     whole_millis,
     whole_seconds,
 )
-from clickpath.functions.storage import checkpoint_root, fresh_folder
+from clickpath.functions.storage import checkpoint_root, fresh_folder, stored
 
-__all__ = ["checkpoint_root", "fresh_folder", "decode_key", "encode_key", "hex_id", "key_cols", "null_spread", "whole_millis", "whole_seconds"]
+__all__ = ["checkpoint_root", "fresh_folder", "decode_key", "encode_key", "hex_id", "key_cols", "null_spread", "stored", "whole_millis", "whole_seconds"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath import operators as ops
 from clickpath.functions import fresh_folder
-from clickpath.operators import shoppers
+from clickpath.operators import click_paths, engagement_periods, purchase_credit, shoppers
 from clickpath.operators.co_views import co_viewed_products as co_views
 from clickpath.operators.double_submits import deduplicated_sessionize as without_double_submits
 from clickpath.operators.ordinal import session_ordinals_sql
@@ -141,6 +141,23 @@ def co_viewed_products(spark: SparkSession, folder: str) -> DataFrame:
     return co_views(_events(spark, folder))
 
 
+def engagement_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement per day, week and over all days, from daily summaries stored first."""
+    table = fresh_folder(spark, "daily-engagement")
+    engagement_periods.write_daily_summaries(_events(spark, folder), table)
+    return engagement_periods.engagement_by_period(engagement_periods.read_daily_summaries(spark, table))
+
+
+def category_purchase_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """The contribution of each category on shoppers' ways to purchases."""
+    return purchase_credit.category_purchase_credit(_events(spark, folder), read_table(spark, folder, "purchase_events"))
+
+
+def frequent_click_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The paths of actions that at least 2 % of the sessions hold."""
+    return click_paths.frequent_click_paths(_events(spark, folder))
+
+
 def import_events_csv_checked(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exported CSV lines into a new event table by day; returns the lines set aside."""
     return import_csv_lines(read_table(spark, folder, "event_csv_lines"), fresh_folder(spark, "events-by-day"), fresh_folder(spark, "rejected-lines"))
