@@ -1,18 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from clickpath.functions import stored
 
-from pyspark.sql import DataFrame
-
-from clickpath.functions.storage import fresh_folder
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
-
-    Later steps then start from files that survive a lost executor, and do not run
-    the steps before again.
-    """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]
