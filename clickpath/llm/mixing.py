@@ -72,7 +72,7 @@ def mix_sources(
 
     The expected number of rows is ``size_factor`` times the input's. All columns are
     kept as they are, and ``copy`` (1, 2, ..) numbers a document's copies; an input
-    column of that name is replaced. A null source is a source of its own, and its
+    column of that name, in any case, is replaced. A null source is a source of its own, and its
     weight is 0 if weights are named. Rows with equal ids share one draw; rows without
     an id are told apart by their content. An empty table gives no rows.
     """
@@ -83,7 +83,7 @@ def mix_sources(
     draws = F.transform(F.sequence(F.lit(1), F.col("steps")), lambda k: uniform(F.col("id"), F.col("content"), k, seed=seed))
     repeats = F.aggregate(draws, F.lit(0), lambda n, u: n + F.size(F.filter("table", lambda p: p <= u)))
     # The document's own columns stay inside one struct, so that none clashes with the columns used here.
-    doc = F.struct(*[c for c in docs.columns if c != "copy"])
+    doc = F.struct(*[c for c in docs.columns if c.lower() != "copy"])
     rows = docs.select(
         F.struct(F.col(source_col).alias("source")).alias("key"),
         F.col(id_col).alias("id"),

@@ -255,9 +255,10 @@ def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col
     The one with the smallest id stays; a document without an id only if its whole group
     has none. Of rows with equal ids one stays.
     """
-    row = "near_duplicates_row"
-    kept = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row"))
-    groups = near_duplicate_groups(kept.select(key.alias("key"), F.col(text_col).alias("text")), id_col="key", text_col="text", words=words, max_bits=max_bits)
-    copies = groups.filter(~F.col("key").eqNullSafe(F.col("component_id"))).select(F.col("key.row").alias(row))
-    return kept.join(copies, row, "left_anti").select(*docs.columns)
+    # The document's own columns stay inside one struct, so that none clashes with the columns used here.
+    kept = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    key = F.struct(F.col(f"doc.{id_col}").isNull().alias("unnamed"), F.col(f"doc.{id_col}").alias("id"), "row")
+    texts = kept.select(key.alias("key"), F.col(f"doc.{text_col}").alias("text"))
+    groups = near_duplicate_groups(texts, id_col="key", text_col="text", words=words, max_bits=max_bits)
+    copies = groups.filter(~F.col("key").eqNullSafe(F.col("component_id"))).select("key.row")
+    return kept.join(copies, "row", "left_anti").select("doc.*")

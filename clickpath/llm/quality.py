@@ -66,7 +66,7 @@ def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, smoothing: floa
 def fit_hinge(rows: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, penalty: float = 1.0, passes: int = 20, seed: int = 0) -> LinearModel:
     """Minimise the squared hinge loss over scaled indicators by dual coordinate descent.
 
-    Each text is scaled to length one, so long and short ones weigh the same in the fit.
+    Both labels weigh the same in the fit, however many texts each has.
     """
     signs = np.where(labels == 1, 1.0, -1.0)
     share = np.bincount(labels, minlength=2) / max(len(labels), 1)

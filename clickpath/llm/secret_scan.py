@@ -51,7 +51,7 @@ FALSE_DISCOVERIES = 0.01
 MASK = "[SECRET]"
 
 #: A piece of a text: 4096 characters and on to a character that no secret or token reaches over.
-#: A space counts as one unless it may stand next to the sign of an assignment.
+#: A space counts as one unless it may stand between a key and its value.
 PIECE = r"""(?s).{1,4096}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<![:=\x20])\x20(?![:=\x20])|\z)"""
 
 _OPEN, _CLOSE = "\u0001", "\u0002"

@@ -164,6 +164,16 @@ def test_contained_items_equal_plain_containment(spark):
     assert contained_items(table, tests.limit(0)).count() == 0
 
 
+def test_repeated_and_ambiguous_items(spark):
+    words = [f"w{i}" for i in range(40)]
+    tests = spark.createDataFrame([(1, " ".join(words[:20]))] * 3 + [(1, " ".join(words[20:])), (2, " ".join(words[20:]))], "item_id long, text string")
+    half, whole = " ".join(words[:12]), " ".join(["so", *words[20:], "on"])
+    docs = spark.createDataFrame([(7, half, "x"), (8, whole, "y"), (8, whole, "y"), (None, whole, None)], "doc_id long, text string, doc string")
+    found = sorted((r.doc_id or 0, r.item_id, r.n_found, r.n_shingles) for r in contained_items(docs, tests).collect())
+    assert found == [(d, i, 16, 16) for d, i in [(0, 1), (0, 2), (8, 1), (8, 1), (8, 2), (8, 2)]]
+    assert without_contained_items(docs, tests).collect() == docs.limit(1).collect()
+
+
 def test_secrets_of_a_long_text_count_from_its_start(spark):
     # Made-up credentials, far apart and next to every kind of place at which a long text is cut.
     parts = [f"{'x' * (i % 97)} é{sep}token = 'abc{i:05d}'{sep}" for i, sep in enumerate([" ", "  ", "\n", ", ", "\U0001f600"] * 600)]
