@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -73,8 +76,9 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 #: Every form below holds one of these.
 _CLUE = re.compile(r"[0-9]{2}|[(\[](?:at|dot)[)\]]|[0-9] ?[.] ?[0-9] ?[.] ?[0-9]", re.I)
-#: Characters read before and after a clue: more than the 64 of an address and a space before its (at).
+#: Characters read before and after a clue. A name before an (at) is read in full, however long.
 _AROUND = 66
+_NAME = re.compile(r"[\w.%+-]")
 _AT, _SITE = r"[(\[]at[)\]]", r" ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+"
 _AT_SITE = re.compile(_AT + _SITE, re.I)
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_+")
@@ -84,14 +88,17 @@ _CUES = {
     "card": re.compile(r"\b(?:card|visa|mastercard|credit)\W*(?:\w+\W+)?$", re.I),
     "phone": re.compile(r"\b(?:phone|tel|call|mobile|cell|fax|telephone)\W*(?:\w+\W+)?$", re.I),
 }
-#: Forms of whole spans. The part of an address before the (at) has at most 64 characters.
+#: Forms of whole spans, but for phone numbers, whose digits can be grouped in any way.
 _SHAPES = {
-    "email": re.compile(r"[\w.%+-]{1,64}+ ?" + _AT + _SITE, re.I),
+    "email": re.compile(r"(?<![\w.%+-])[\w.%+-]++ ?" + _AT + _SITE, re.I),
     "ip": re.compile(r"[0-9]{1,3}(?: ?[.] ?[0-9]{1,3}| ?[(\[]dot[)\]] ?[0-9]{1,3}){3}", re.I),
     "card": re.compile(r"[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){3}|[0-9]{16}"),
-    "phone": re.compile(r"(?:00[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
 }
-_FEATURES = 7
+#: The grouping of American numbers, with or without a country code.
+_THREE_THREE_FOUR = re.compile(r"(?:00[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}")
+_DATE = re.compile(r"\b[0-3]?[0-9]([ ./-])[0-3]?[0-9]\1(?:19|20)[0-9]{2}\b|\b(?:19|20)[0-9]{2}([ ./-])[01]?[0-9]\2")
+PHONE_DIGITS, PHONE_TOKENS = range(9, 15), 20
+_FEATURES = 12
 
 
 def _features(text: str, start: int, end: int, kind: str) -> list[float]:
@@ -111,17 +118,49 @@ def _features(text: str, start: int, end: int, kind: str) -> list[float]:
         float(len(set(digits)) <= 2 and kind != "email"),
         float("(" in span or "[" in span),
         float(any(c.search(before) for k, c in _CUES.items() if k != kind)),
+        *(_grouping(span, digits, before, after) if kind == "phone" else [0.0] * 5),
     ]
 
 
+def _grouping(span: str, digits: str, before: str, after: str) -> list[float]:
+    """What speaks for a row of digit groups being a whole phone number."""
+    between = set(re.findall(r"(?<=[0-9])[^0-9()]+(?=[0-9])", span))
+    return [
+        float(bool(_THREE_THREE_FOUR.fullmatch(span))),
+        float(bool(re.match(r"\(?0[1-9]", span)) and len(digits) in (10, 11)),
+        float(bool(re.search(r"[0-9][ ./-]?$", before)) or bool(re.match(r"[ ./-]?[0-9]", after))),
+        float(len(between) > 1 or bool(_DATE.search(span))),
+        float(min(map(len, re.findall("[0-9]+", span))) < 2),
+    ]
+
+
+def _phone_ends(text: str, tokens: list[tuple[int, int]], first: int) -> Iterator[int]:
+    """Ends of all runs of digit groups from a token on with as many digits as a phone number."""
+    digits, groups, previous = 0, 0, tokens[first][0]
+    for start, end in tokens[first : first + PHONE_TOKENS]:
+        token = text[start:end]
+        if start - previous > 1 or not (token.isdecimal() and token.isascii() or token in "()./-"):
+            return
+        previous = end
+        if token.isdecimal():
+            digits, groups = digits + len(token), groups + 1
+            if digits >= PHONE_DIGITS.stop:
+                return
+            if digits in PHONE_DIGITS and groups > 1:
+                yield end
+
+
 def _candidates(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, int, list[float]]]:
     """Spans with a possible form: first, last + 1, kind, features."""
     at_end = {end: j for j, (_, end) in enumerate(tokens)}
     out = []
     for i, (start, _) in enumerate(tokens):
         for k, kind in enumerate(KINDS):
-            if (m := _SHAPES[kind].match(text, start)) and (j := at_end.get(m.end())) is not None:
-                out.append((i, j + 1, k, _features(text, start, m.end(), kind)))
+            if kind == "phone":
+                ends = _phone_ends(text, tokens, i) if text[start] in "(0123456789" else ()
+            else:
+                ends = [m.end()] if (m := _SHAPES[kind].match(text, start)) else []
+            out += [(i, at_end[end] + 1, k, _features(text, start, end, kind)) for end in ends if end in at_end]
     return out
 
 
@@ -162,12 +201,16 @@ _SENTENCES = """
 call {phone:(###) ###-####} after six|my phone is {phone:###-###-####}, thanks|tel. {phone:### ### ####} or fax {phone:(###) ###-####}
 reach us at {phone:(###) ###-####}.|mobile {phone:###.###.####} at any time|and then {phone:(###) ###-####} was there|she left {phone:###-###-####} on the note
 phone {phone:0049 (###) ###-####} now|ring {phone:(###)###-####}|ask for {phone:### ###-####} there
+call {phone:020 7### ####} or {phone:01 4# ## ## ##} today|phone {phone:030 1#######} after nine|so {phone:01 6# ## ## ##} it was|tel. {phone:0171 2######}.|fax {phone:(0201) 8######}
+and {phone:020 8### ####} there|mobile {phone:07### ######}|she wrote {phone:0171 3######} down|ring {phone:02#-3###-####}, please|a {phone:01.4#.##.##.##} again
 write to {email:anna.b (at) mail#.example.com} today|contact {email:office[at]example[dot]org}|it is {email:j.doe (at) example (dot) com}
 mail {email:info(at)shop.example.net}, please|or {email:max## (at) example.org}
 server {ip:1#.2#.1.# . 7#}|the host {ip:10 . 1# . # . 4#} is down|address {ip:1#(dot)2#(dot)1#(dot)#}|from {ip:1#[dot]2#[dot]1#[dot]#} again
 card {card:@@@@.@@@@.@@@@.@@@@} expires soon|pay with visa {card:@@@@/@@@@/@@@@/@@@@}|it was {card:@@@@ - @@@@ - @@@@ - @@@@} then|credit card {card:@@@@_@@@@_@@@@_@@@@}
 order ################ has shipped|the number ################ is in stock|item ################ of the list|part ####.####.####.#### of the set|batch ####/####/####/####
 part no. X-###-###-####|build 1###-###-###-####-##|code ###-###-####-### here|serial A###-###-####|see #/###-###-####|ratio 000-000-0000|id=###-###-####
+rows 1## 2## 3## 4## 5##|on 01-02-2024 10 of them|since 03 04 2021 12 more|at 07.08.2019 11 left|by 05/06/2022 10 came|from 09-10-2020 13 on|sold 12 345 678 901 pieces|values 12 45 30 22 11 48|between 1990 2000 2010 2020|in 05/06/2023 11/12 were left
+table 3#.# 4#.# 5#.# 6#.#|scores 1#-2# 3#-4# 1#-0#|numbers 1### 2### 3###|from 2024-05-1# 10.30 on|line 4### 5### 6### 7###|was 9 8 7 6 5 4 3 2 1 0
 version 3## . 4## . 5## . 6## is out|sum 3##.4##.5##.6##|look (at) the 12 houses|in 2024 they met (at) 10 places|from 1990 to 2005|pages 120-145, 300 in all
 """
 
@@ -227,6 +270,11 @@ def model_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
             clue = following
             site = _AT_SITE.match(text, clue.start())
             end = max(end, clue.end() + _AROUND, site.end() if site else 0)
+            if clue[0][1] in "aA":
+                name = clue.start() - (text[clue.start() - 1 : clue.start()] == " ")
+                while name > done and _NAME.match(text, name - 1):
+                    name -= 1
+                start = min(start, name)
             following = _CLUE.search(text, clue.end(), end)
         tokens = [m.span() for m in _TOKEN.finditer(text, start, end)]
         if spans := _candidates(text, tokens):
@@ -249,10 +297,10 @@ def personal_spans(text: Column | str) -> Column:
 
     def spans(value: str | None) -> dict:
         known = pattern_spans(value or "")
-        added = []
-        for span in sorted(model_spans(value or "", weights), key=lambda s: (KINDS.index(s[0]), s[1])):
-            if not any(a < span[2] and span[1] < b for _, a, b in known):
-                added.append(span)
+        starts = sorted(start for _, start, _ in known)
+        reached = [0, *accumulate((end for _, _, end in sorted(known, key=itemgetter(1))), max)]  # by the spans up to each start
+        added = [s for s in model_spans(value or "", weights) if reached[bisect_left(starts, s[2])] <= s[1]]
+        added.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
         named = lambda found: [dict(zip(("kind", "start", "end"), s)) for s in found]
         return {"known": named(known), "added": named(added)}
 

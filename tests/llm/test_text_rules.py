@@ -5,8 +5,10 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from clickpath.llm import personal_data
 from clickpath.llm.decontamination import contained_items, without_contained_items
 from clickpath.llm.personal_data import luhn_ok, model_spans, pattern_spans, personal_spans, span_weights
 from clickpath.llm.repetition import repetition_signals, signals_of
@@ -43,6 +45,9 @@ def test_personal_data_patterns_equal_plain_expressions():
         ("server 1 . 2 . 3 . 4 is down", ["ip 1 . 2 . 3 . 4"]),
         ("write to jroe (at) cs (dot) ox (dot) ac (dot) uk today", ["email jroe (at) cs (dot) ox (dot) ac (dot) uk"]),
         (f"mail jroe (at) {'long-name.' * 12}example.org today", [f"email jroe (at) {'long-name.' * 12}example.org"]),
+        ("ring 020 7946 0958 or 01 42 68 53 00 now", ["phone 020 7946 0958", "phone 01 42 68 53 00"]),
+        ("since 01-02-2024 10 of 12 345 678 901 came", []),
+        (f"mail {'j-' * 90}k (at) example.org today", [f"email {'j-' * 90}k (at) example.org"]),
         (f"mail {'j' * 64} (at) example.org today", [f"email {'j' * 64} (at) example.org"]),
         ("order 1234567890123456 has shipped in 2024", []),
         ("serial A212-555-0143-77 of the set", []),
@@ -137,6 +142,23 @@ def test_rare_random_tokens_are_found_in_every_encoding(spark):
     assert {name: n for name, n in found.items() if n < (80 if name.endswith("20") else 90)} == {}
 
 
+def test_random_field_takes_the_best_of_all_cuts():
+    weights = span_weights()
+    for text in joined_pieces(["020 ", "7946 ", "0958", "(212) ", "555-", "0143 ", "8.8.8.8", " call ", "a (at) b.org ", "01 42 "], 300, 7, 4):
+        tokens = [m.span() for m in personal_data._TOKEN.finditer(text)]
+        spans = personal_data._candidates(text, tokens)
+        scores = np.array([float(weights[k] @ f) for _, _, k, f in spans])
+
+        def best(at):
+            if at >= len(tokens):
+                return 0.0
+            return max([best(at + 1), *(scores[s] + best(span[1]) for s, span in enumerate(spans) if span[0] == at)])
+
+        chosen = personal_data._best(len(tokens), spans, scores)
+        assert all(spans[a][1] <= spans[b][0] for a, b in zip(chosen, chosen[1:], strict=False))
+        assert np.isclose(sum(scores[s] for s in chosen), best(0))
+
+
 def test_contained_items_equal_plain_containment(spark):
     pick = random.Random(6)
     words = [f"w{i}" for i in range(5000)]
