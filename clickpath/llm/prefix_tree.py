@@ -126,7 +126,7 @@ def _subtree_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return batches_of(parts(), _PARTIAL)
 
 
-def prefix_tree(turns: DataFrame, ids: DataFrame | None = None, *, shard_bits: int = 12, block_size: int = 256) -> tuple[DataFrame, DataFrame]:
+def prefix_tree(turns: DataFrame, ids: DataFrame | None = None, *, shard_bits: int = 10, block_size: int = 256) -> tuple[DataFrame, DataFrame]:
     """The tree of all beginnings of conversations, and where each conversation ends in it.
 
     ``turns`` has ``conv_id`` (a whole number), ``turn`` (any orderable type, nulls first),
