@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpath import operators as ops
 from clickpath.functions import fresh_folder
-from clickpath.operators import click_paths, engagement_periods, purchase_credit, shoppers
+from clickpath.operators import carts, click_paths, crawlers, demand, engagement_periods, near_names, purchase_credit, return_times, shoppers
 from clickpath.operators.co_views import co_viewed_products as co_views
 from clickpath.operators.double_submits import deduplicated_sessionize as without_double_submits
 from clickpath.operators.ordinal import session_ordinals_sql
+from clickpath.plans.pipeline import write_reports
 from clickpath.schema import EVENT_COLUMNS
 from clickpath.sources import parse_csv_lines, read_shop_events, read_table
 from clickpath.sources.checked_import import import_csv_lines
@@ -158,6 +159,34 @@ def frequent_click_paths(spark: SparkSession, folder: str) -> DataFrame:
     return click_paths.frequent_click_paths(_events(spark, folder))
 
 
+def reports_without_crawlers(spark: SparkSession, folder: str) -> DataFrame:
+    """Users judged by how steadily they click; stores the three reports without the crawlers."""
+    events = _events(spark, folder)
+    users = crawlers.find_crawlers(events)
+    write_reports(crawlers.without_crawlers(events, users), fresh_folder(spark, "reports-without-crawlers"))
+    return users
+
+
+def shopper_return_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of shoppers not yet back after so many days, per category."""
+    return return_times.shopper_return_times(_events(spark, folder))
+
+
+def demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady demand per category."""
+    return demand.demand_breaks(_events(spark, folder))
+
+
+def near_equal_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product names that differ only slightly."""
+    return near_names.near_equal_product_names(_events(spark, folder))
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products left in the cart and not bought, per shopper."""
+    return carts.abandoned_carts(_events(spark, folder), read_table(spark, folder, "purchase_events"))
+
+
 def import_events_csv_checked(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exported CSV lines into a new event table by day; returns the lines set aside."""
     return import_csv_lines(read_table(spark, folder, "event_csv_lines"), fresh_folder(spark, "events-by-day"), fresh_folder(spark, "rejected-lines"))

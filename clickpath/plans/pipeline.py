@@ -87,3 +87,10 @@ def run_reports(
         sessioned.unpersist()
         events.unpersist()
     return spark.createDataFrame(counts, RUN_SCHEMA)
+
+
+def write_reports(events: DataFrame, out_dir: str, n: int = TOP_N) -> None:
+    """Write the three reports on ``events`` as tables in a new folder, each under its name."""
+    ops.median_session_duration(events).write.parquet(f"{out_dir}/median_session_duration")
+    ops.user_duration_buckets(events).write.parquet(f"{out_dir}/user_duration_buckets")
+    ops.top_products(events, n).write.parquet(f"{out_dir}/top_products")
