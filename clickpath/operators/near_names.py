@@ -13,6 +13,9 @@ from clickpath.functions import stored
 #: Share of common parts from which two names count as nearly equal.
 MIN_SIMILARITY = 0.6
 
+#: Keeps rounding from raising a bound.
+_TINY = 1e-9
+
 
 def _form(name: str) -> Column:
     """The name in Unicode form NFC and lower case."""
@@ -33,7 +36,8 @@ def _parts(form: Column) -> Column:
 def similar_forms(forms: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """All pairs of different texts in the column ``form`` that share enough of their parts.
 
-    Columns: ``form, otherForm, similarity``, each pair once, with the smaller text first.
+    Columns: ``form, otherForm, similarity``, each pair once, with the text first that has
+    fewer parts.
 
     The parts of a text are put in order of how rare they are. Two similar texts must then
     share one of their first few parts, at places that leave enough parts to share behind them,
@@ -44,24 +48,29 @@ def similar_forms(forms: DataFrame, min_similarity: float = MIN_SIMILARITY) -> D
     ordered = stored(
         parts.join(texts, "part").groupBy("form").agg(F.sort_array(F.collect_list(F.struct("texts", "part"))).getField("part").alias("parts")), "name-parts"
     )
-    size = F.size("parts")
-    tiny = 1e-9  # keeps rounding from raising a bound
-    first = size - F.ceil(size * min_similarity - tiny).cast("int") + 1
-    heads = ordered.select("form", "parts", F.posexplode(F.slice("parts", F.lit(1), first)).alias("place", "part"))
-    a, b = heads.alias("a"), heads.alias("b")
-    sizes = F.size("a.parts") + F.size("b.parts")
-    behind = F.least(F.size("a.parts") - F.col("a.place"), F.size("b.parts") - F.col("b.place"))
-    common = F.size(F.array_intersect("a.parts", "b.parts"))
-    meets = (F.col("a.part") == F.col("b.part")) & (F.col("a.form") < F.col("b.form"))
-    enough = behind >= sizes * min_similarity / (1 + min_similarity) - tiny
-    # Texts that share several first parts are compared at the first of them only.
-    met = F.array_position(F.col("a.parts"), F.array_intersect("a.parts", "b.parts")[0]) == F.col("a.place") + 1
-    return (
-        a.join(b, meets & enough)
-        .where(met)
-        .select(F.col("a.form").alias("form"), F.col("b.form").alias("otherForm"), (common / (sizes - common)).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+    of_both = min_similarity / (1 + min_similarity)  # what two similar texts share of their parts, counted together
+
+    def heads(least_shared: float) -> DataFrame:
+        """Each text under the parts that cannot all be missing from one that shares so much of it."""
+        size = F.size("parts")
+        first = size - F.ceil(size * least_shared - _TINY).cast("int") + 1
+        return ordered.select("form", "parts", size.alias("size"), F.posexplode(F.slice("parts", F.lit(1), first)).alias("place", "part"))
+
+    a, b = heads(2 * of_both).alias("a"), heads(min_similarity).alias("b")
+    behind = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    total = F.col("a.size") + F.col("b.size")
+    common = F.array_intersect("a.parts", "b.parts")
+    similarity = F.size(common) / (total - F.size(common))
+    # The cheap conditions come first; texts that share several parts are compared at the first only.
+    pairs = a.join(
+        b,
+        (F.col("a.part") == F.col("b.part"))
+        & (behind >= total * of_both - _TINY)
+        & (F.struct("a.size", "a.form") < F.struct("b.size", "b.form"))
+        & (similarity >= min_similarity)
+        & (common[0] == F.col("a.part")),
     )
+    return pairs.select(F.col("a.form").alias("form"), F.col("b.form").alias("otherForm"), similarity.alias("similarity"))
 
 
 def near_equal_product_names(events: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
