@@ -11,7 +11,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,11 @@ from clickpath.llm.tables import stored
 #: Smaller payloads are stored each time.
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 5000
+
+#: Rows in a block of a capture run, and how many new blocks a merge takes in at a time.
+BLOCK_ROWS = 250
+BLOCKS_AT_ONCE = 64
+
 _BREAK = "\r\n"
 
 CAPTURES = "url_key string, url string, captured string, record_id string, record_type string, refers_to string, payload_bytes long, payload_digest string, file string, offset long, length long"
@@ -173,36 +180,62 @@ def merge_runs(runs: list[Iterator], key: Callable) -> Iterator:
             node //= 2
 
 
+def merge_blocks(blocks: Iterable[list], key: Callable, at_once: int = BLOCKS_AT_ONCE) -> Iterator:
+    """Merge sorted blocks of items that come in order of their first items.
+
+    Before a block is read, everything smaller than its first item can be given out. So only
+    the blocks that reach beyond that item are held, at most one for each sorted run, and
+    ``at_once`` new ones.
+    """
+    blocks, held = iter(blocks), []
+    following = next(blocks, None)
+    while following is not None:
+        held += [following, *islice(blocks, at_once - 1)]
+        if (following := next(blocks, None)) is None:
+            break
+        bound = key(following[0])
+        cuts = [bisect_left(block, bound, key=key) for block in held]
+        yield from merge_runs([iter(block[:cut]) for block, cut in zip(held, cuts) if cut], key)
+        held = [block[cut:] for block, cut in zip(held, cuts) if cut < len(block)]
+    yield from merge_runs([iter(block) for block in held], key)
+
+
 def capture_history(captures: DataFrame) -> DataFrame:
     """All captures in one global order by URL key, time and record id.
 
-    ``captures`` comes from :func:`read_captures`. Its runs are dealt out by key range
-    and merged in each partition; a partition holds the index rows of its range, not
-    the payloads. Captures of one very frequent URL are split by time and record.
+    ``captures`` comes from :func:`read_captures`. Its sorted runs are dealt out by key range and
+    cut into blocks there. Spark sorts the blocks by their first captures, on disk where
+    memory is short, and a tree of losers merges them as they are read: see
+    :func:`merge_blocks` for what a task holds. Captures of one very frequent URL are split by
+    time and record.
     """
     keyed = ["url_key", "captured", "record_id", "file", "offset"]
+    runs = stored(captures, "capture-runs")
 
     def order(row: dict) -> tuple:
         return tuple((row[c] is not None, row[c]) for c in keyed)
 
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, last, schema = [], None, None
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, last = [], None
         for batch in batches:
-            schema = batch.schema
             for row in batch.to_pylist():
                 now = order(row)
-                if last is None or now < last:
-                    runs.append([])
-                runs[-1].append(row)
+                if block and (now < last or len(block) == BLOCK_ROWS):
+                    yield pa.RecordBatch.from_pylist([{"first": block[0], "block": block}], schema=blocks_arrow)
+                    block = []
+                block.append(row)
                 last = now
-        block = []
-        for row in merge_runs([iter(r) for r in runs], order):
-            block.append(row)
-            if len(block) == 10_000:
-                yield pa.RecordBatch.from_pylist(block, schema=schema)
-                block = []
         if block:
-            yield pa.RecordBatch.from_pylist(block, schema=schema)
+            yield pa.RecordBatch.from_pylist([{"first": block[0], "block": block}], schema=blocks_arrow)
 
-    runs = stored(captures, "capture-runs")
-    return runs.repartitionByRange(*keyed).mapInArrow(merge, runs.schema)
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (value.as_py() for batch in batches for value in batch.column(0))
+        merged = merge_blocks(blocks, order)
+        while rows := list(islice(merged, 10_000)):
+            yield pa.RecordBatch.from_pylist(rows, schema=_CAPTURES_ARROW)
+
+    one = pa.struct(list(_CAPTURES_ARROW))
+    blocks_arrow = pa.schema([("first", one), ("block", pa.list_(one))])
+    row = f"struct<{CAPTURES.replace(' ', ': ').replace(',: ', ', ')}>"
+    blocks = runs.repartitionByRange(*keyed).mapInArrow(cut, f"first {row}, block array<{row}>")
+    return blocks.sortWithinPartitions(*[f"first.{c}" for c in keyed]).select("block").mapInArrow(merge, CAPTURES)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpath.llm.mixing import mix_sources, poisson_table
-from clickpath.llm.web_archive import capture_history, merge_runs, read_captures, read_records, url_key, write_archives
+from clickpath.llm.web_archive import capture_history, merge_blocks, merge_runs, read_captures, read_records, url_key, write_archives
 
 
 def test_pages_survive_the_round_trip(spark, tmp_path):
@@ -57,6 +57,26 @@ def test_merge_equals_sort(runs):
     assert list(merge_runs([iter(d) for d in data], lambda x: x[0])) == sorted((x for d in data for x in d), key=lambda x: x[0])
 
 
+@pytest.mark.parametrize("at_once", [1, 2, 5, 100])
+def test_merging_blocks_as_they_come_equals_sort(at_once):
+    pick = random.Random(at_once)
+    for runs in (0, 1, 3, 20):
+        data = [sorted(pick.randrange(60) for _ in range(pick.randrange(50))) for _ in range(runs)]
+        blocks = [run[i : i + 4] for run in data for i in range(0, len(run), 4)]
+        blocks.sort(key=lambda block: block[0])
+        assert list(merge_blocks(blocks, lambda x: x, at_once)) == sorted(x for run in data for x in run)
+
+
+def test_history_is_in_order_of_time_within_a_url(spark, tmp_path):
+    pick = random.Random(8)
+    # Made-up captures: a third of them are of one page, at times that follow no order.
+    pages = [(i, f"http://site{0 if i % 3 == 0 else pick.randrange(40)}.example/", "text", f"20{pick.randrange(10, 26)}-01-01T00:00:{pick.randrange(60):02}Z") for i in range(3000)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, time string").repartition(5)
+    write_archives(table, str(tmp_path / "out"), captured=F.col("time"), records_per_file=170)
+    rows = [(r.url_key, r.captured, r.record_id) for r in capture_history(read_captures(spark, str(tmp_path / "out"))).collect()]
+    assert rows == sorted((url_key(url), time, str(i)) for i, url, _, time in pages)
+
+
 def test_poisson_table_equals_the_formula(spark):
     for rate in (0.0, 0.3, 4.0, 16.0):
         got = spark.range(1).select(poisson_table(F.lit(rate))).first()[0]
