@@ -2,6 +2,7 @@
 
 from clickpath.streaming.jobs import (
     FEED_SCHEMA,
+    compact_session_summaries,
     maintain_median_session_duration,
     maintain_session_summaries,
     maintain_sessionize,
@@ -26,6 +27,7 @@ from clickpath.streaming.sessions import (
 __all__ = [
     "FEED_SCHEMA",
     "compact_session_store",
+    "compact_session_summaries",
     "create_session_store",
     "current_sessions",
     "join_sessions",

@@ -1,8 +1,7 @@
 """Stored tables that a feed fills step by step, with a small state from one step to the next.
 
-Each micro-batch writes its rows as a new part of every table and then adds one line to the
-list of commits. Only parts in that list are read, so a micro-batch that runs again after a
-stop neither loses nor doubles a row. What later micro-batches must know is itself such a
+Each micro-batch writes its rows as a new part of every table, see :mod:`clickpath.streaming.parts`.
+What later micro-batches must know is itself such a
 table: each step reads the state of the step before and writes the next one. It is Spark that
 builds and keeps this state, so a much-repeated key is spread and summed like any other data.
 """
@@ -13,36 +12,17 @@ import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpath.streaming.jobs import read_feed
-
-_COMMITS = "number long, part string, latest long"
+from clickpath.streaming.parts import commit, commits, read_parts
 
 #: From the new feed rows, the state before them and the latest arrival so far (epoch
 #: microseconds), the rows to add to each table; ``state`` is the state after them.
 Step = Callable[[DataFrame, DataFrame, int], dict[str, DataFrame]]
 
 
-def _commit(spark: SparkSession, table_dir: str, lines: list[tuple[int, str, int]]) -> None:
-    spark.createDataFrame(lines, _COMMITS).coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
-
-
-def commits(spark: SparkSession, table_dir: str) -> list[Row]:
-    """The committed parts in order: ``number, part, latest``, one small row per micro-batch."""
-    return spark.read.schema(_COMMITS).parquet(f"{table_dir}/commits").orderBy("number").collect()
-
-
-def read_parts(spark: SparkSession, table_dir: str, table: str, schema: str, parts: list[Row]) -> DataFrame:
-    """The rows that the given commits added to a table."""
-    if not parts:
-        return spark.createDataFrame([], schema)
-    root = f"{table_dir}/{table}"
-    paths = [f"{root}/part={line.part}" for line in parts]
-    return spark.read.schema(f"{schema}, part string").option("basePath", root).parquet(*paths).drop("part")
-
-
 def take_in_feed(
     spark: SparkSession, feed_dir: str, table_dir: str, step: Step, state_schema: str, partition_by: dict[str, str] | None = None, files_per_trigger: int = 8
 ) -> None:
@@ -50,7 +30,7 @@ def take_in_feed(
 
     ``partition_by`` names the column that divides a table into folders, for each table that has one.
     """
-    _commit(spark, table_dir, [])  # the list exists from the start, also for a feed without rows
+    commit(spark, table_dir)  # the list exists from the start, also for a feed without rows
 
     def add(rows: DataFrame, number: int) -> None:
         session = rows.sparkSession
@@ -68,7 +48,7 @@ def take_in_feed(
                 folder = (partition_by or {}).get(table)
                 writer = added.write.partitionBy(folder) if folder else added.write
                 writer.parquet(f"{table_dir}/{table}/part={part}")
-            _commit(session, table_dir, [(number, part, latest)])
+            commit(session, table_dir, (number, part, latest, False))
         finally:
             rows.unpersist()
 

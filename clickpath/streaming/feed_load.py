@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.schema import EVENT_COLUMNS
-from clickpath.streaming.batches import commits, read_parts, take_in_feed
+from clickpath.streaming.batches import take_in_feed
 from clickpath.streaming.jobs import FEED_SCHEMA
+from clickpath.streaming.parts import commits, read_parts
 
 #: An equal event that arrives at most this long after the last one is a repeat.
 REPEAT_SECONDS = 900

@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from clickpath.operators.engagement import median_duration
 from clickpath.schema import EVENT_COLUMNS, EVENT_SCHEMA, SESSION_GAP_SECONDS
 from clickpath.streaming.sessions import (
-    CHANGE_SCHEMA,
+    compact_session_log,
     current_sessions,
     read_log,
+    read_session_log,
     start_event_log,
     start_session_log,
     tag_events,
@@ -35,21 +36,6 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-#: Columns of the session change log as written by the job.
-_CHANGE_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("userId", T.StringType(), True),
-        T.StructField("category", T.StringType(), True),
-        T.StructField("sessionId", T.StringType(), True),
-        T.StructField("sessionStartTime", T.TimestampType(), True),
-        T.StructField("sessionEndTime", T.TimestampType(), True),
-        T.StructField("events", T.LongType(), True),
-        T.StructField("duration", T.LongType(), True),
-        T.StructField("version", T.LongType(), True),
-        T.StructField("deleted", T.BooleanType(), True),
-    ]
-)
-
 _EVENT_LOG_SCHEMA = T.StructType([FEED_SCHEMA["offset"], *EVENT_SCHEMA.fields])
 
 
@@ -85,7 +71,12 @@ def maintain_session_summaries(
     p = _paths(out_dir)
     feed = read_feed(spark, feed_dir, files_per_trigger)
     start_session_log(feed, p["changes"], p["changes_ckpt"], gap_seconds).awaitTermination()
-    return current_sessions(read_log(spark, p["changes"], _CHANGE_LOG_SCHEMA))
+    return current_sessions(read_session_log(spark, p["changes"]))
+
+
+def compact_session_summaries(spark: SparkSession, out_dir: str) -> None:
+    """Shrink the session log under ``out_dir`` to the current sessions, while no job writes to it."""
+    compact_session_log(spark, _paths(out_dir)["changes"])
 
 
 def maintain_median_session_duration(

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpath.streaming.batches import commits, read_parts, take_in_feed
+from clickpath.streaming.batches import take_in_feed
 from clickpath.streaming.jobs import FEED_SCHEMA
+from clickpath.streaming.parts import commits, read_parts
 
 #: How long after its end an hour still takes in rows.
 ALLOWED_DELAY_SECONDS = 600

@@ -14,9 +14,9 @@ How it works:
   that changed are emitted as change rows: an upsert for every new or grown
   session and a delete for every session absorbed into another. State per key is
   bounded by its number of sessions, which the time span bounds.
-* The change rows go to an append-only Parquet log through the file sink, whose
-  commit log and the query checkpoint make every micro-batch land exactly once,
-  across stops, restarts and lost executors.
+* The change rows of each micro-batch become one part of a log. Its list of commits and the
+  query checkpoint make every micro-batch count exactly once, across stops, restarts and
+  lost executors. :func:`compact_session_log` shrinks the log to the current sessions.
 * :func:`current_sessions` reads the log as a table: the latest change per
   session id, deletes removed. :func:`tag_events` joins a log of the raw events to
   those sessions to tag every row.
@@ -27,6 +27,7 @@ instant), so the stream and a batch run agree row for row.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickpath.functions import encode_key, hex_id, key_cols, null_spread
 from clickpath.schema import SESSION_GAP_SECONDS
+from clickpath.streaming.parts import commit, commits, read_parts
 
 KEYS = key_cols("userId", "category")
 
@@ -55,6 +57,12 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 
+#: Columns of the stored log of session changes.
+_LOG = (
+    "userId string, category string, sessionId string, sessionStartTime timestamp, sessionEndTime timestamp, "
+    "events long, duration long, version long, deleted boolean"
+)
+
 #: Per-key state: the key's timed sessions as parallel arrays sorted by start, the
 #: number of its null-time events and a change counter.
 STATE_SCHEMA = T.StructType(
@@ -214,23 +222,45 @@ def start_session_log(
     gap_seconds: int = SESSION_GAP_SECONDS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start writing the session changes of ``stream`` to a Parquet log.
+    """Start writing the session changes of ``stream`` to a log in the folder ``log_path``.
 
     With ``available_now`` the query processes what the source holds and stops;
     otherwise it keeps running. A restart with the same ``checkpoint`` resumes
     where the last committed micro-batch ended.
     """
-    writer = (
-        session_changes(stream, gap_seconds)
-        .writeStream.format("parquet")
-        .option("path", log_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    commit(stream.sparkSession, log_path)  # the list exists from the start, also for a stream without rows
+
+    def add(changes: DataFrame, number: int) -> None:
+        before = commits(changes.sparkSession, log_path)
+        if not before or before[-1].number < number:  # else committed just before a stop
+            _add_changes(changes, log_path, number, whole=False)
+
+    writer = session_changes(stream, gap_seconds).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _add_changes(changes: DataFrame, log_path: str, number: int, whole: bool) -> None:
+    part = uuid.uuid4().hex
+    changes.write.parquet(f"{log_path}/changes/part={part}")
+    commit(changes.sparkSession, log_path, (number, part, None, whole))
+
+
+def read_session_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The session changes since the log was last compacted, and the sessions as they were then."""
+    return read_parts(spark, log_path, "changes", _LOG, commits(spark, log_path))
+
+
+def compact_session_log(spark: SparkSession, log_path: str) -> None:
+    """Shrink the log to the current sessions. Run it while no stream writes to the log.
+
+    Later changes of a key have higher versions, so deleted sessions need not be kept.
+    """
+    parts = commits(spark, log_path)
+    if parts:
+        _add_changes(_latest(read_parts(spark, log_path, "changes", _LOG, parts)), log_path, parts[-1].number, whole=True)
+
+
 def start_event_log(
     stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -245,23 +275,18 @@ def start_event_log(
     return writer.start()
 
 
+def _latest(changes: DataFrame) -> DataFrame:
+    """The last change of each session that is not deleted."""
+    columns = [name for name in changes.columns if name != "sessionId"]
+    latest = changes.groupBy("sessionId").agg(F.max_by(F.struct(*columns), "version").alias("c"))
+    return latest.where(~F.col("c.deleted")).select(*[name if name == "sessionId" else f"c.{name}" for name in changes.columns])
+
+
 def current_sessions(changes: DataFrame) -> DataFrame:
     """The live sessions in a change log: per session id the change with the highest
     version, deleted sessions dropped. Columns: ``userId, category, sessionId,
     sessionStartTime, sessionEndTime, events, duration``."""
-    cols = ["userId", "category", "sessionStartTime", "sessionEndTime", "events", "duration", "deleted"]
-    latest = changes.groupBy("sessionId").agg(
-        F.max_by(F.struct(*cols), "version").alias("c")
-    )
-    return latest.where(~F.col("c.deleted")).select(
-        "c.userId",
-        "c.category",
-        "sessionId",
-        "c.sessionStartTime",
-        "c.sessionEndTime",
-        "c.events",
-        "c.duration",
-    )
+    return _latest(changes).drop("version", "deleted")
 
 
 def tag_events(

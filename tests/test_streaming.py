@@ -12,6 +12,7 @@ from clickpath import operators as ops
 from clickpath.streaming import (
     FEED_SCHEMA,
     compact_session_store,
+    compact_session_summaries,
     create_session_store,
     maintain_median_session_duration,
     maintain_session_summaries,
@@ -20,6 +21,7 @@ from clickpath.streaming import (
     merge_intervals,
     stored_sessions,
 )
+from clickpath.streaming.sessions import read_session_log
 from tests.oracle import spark_pandas
 from tests.rows import at
 
@@ -68,6 +70,19 @@ def test_summaries_follow_late_events_across_restarts(spark):
     assert ("u1", "c", 5) in final and ("u1", "c", 2) in final and ("u3", "c", 3) in final
 
 
+def test_compacting_keeps_just_the_current_sessions(spark):
+    feed, out = (tempfile.mkdtemp(prefix="clickpath-compact-") for _ in range(2))
+    log, offset = f"{out}/session_changes", 0
+    for i, batch in enumerate(ARRIVALS):
+        offset = _land(spark, feed, batch, offset)
+        got = maintain_session_summaries(spark, feed, out, files_per_trigger=1)
+        before = got.count()
+        compact_session_summaries(spark, out)
+        assert read_session_log(spark, log).count() == before
+        got = maintain_session_summaries(spark, feed, out, files_per_trigger=1)  # nothing new
+        _same(got, ops.session_summaries(spark.createDataFrame(_rows(ARRIVALS[: i + 1]), FEED_SCHEMA)))
+
+
 def test_tagged_events_match_batch_sessionize(spark):
     feed = tempfile.mkdtemp(prefix="clickpath-feed-")
     out = tempfile.mkdtemp(prefix="clickpath-out-")
