@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import encode_key, hex_id, key_cols, null_spread
+from clickpath.functions import decode_key, encode_key, hex_id, key_cols, null_spread
 from clickpath.schema import SESSION_GAP_SECONDS
 
 KEYS = key_cols("userId", "category")
@@ -30,9 +30,6 @@ KEYS = key_cols("userId", "category")
 #: Time units a session can be measured in: cutting a time to the unit, and units per second.
 _UNITS = {"second": (F.unix_seconds, 1), "milli": (F.unix_millis, 1_000), "micro": (F.unix_micros, 1_000_000)}
 
-_SESSION_COLS = ["sessionId", "sessionStartTime", "sessionEndTime"]
-
-
 def _time_sorted(tagged: DataFrame) -> DataFrame:
     """Sort tagged events by ``eventTime``, nulls first, and drop their ``spread``.
 
@@ -41,15 +38,15 @@ def _time_sorted(tagged: DataFrame) -> DataFrame:
     return tagged.orderBy(F.col("eventTime").asc_nulls_first(), "spread").drop("spread")
 
 
-def _stretch(gap_seconds: int, unit: str) -> Column:
-    """The number of the stretch of time, as long as the gap, that holds an event; null without a time."""
+def time_stretch(time: Column | str, gap_seconds: int = SESSION_GAP_SECONDS, unit: str = "second") -> Column:
+    """The number of the stretch of time, as long as the gap, that holds an instant; null without a time."""
     in_unit, per_second = _UNITS[unit]
-    return F.floor(in_unit("eventTime") / max(gap_seconds * per_second, 1))
+    return F.floor(in_unit(time) / max(gap_seconds * per_second, 1))
 
 
 def _session_parts(events: DataFrame, gap_seconds: int, unit: str) -> DataFrame:
     """First and last event and number of events per user, category and stretch of time."""
-    return events.groupBy("userId", "category", _stretch(gap_seconds, unit).alias("stretch")).agg(
+    return events.groupBy("userId", "category", time_stretch("eventTime", gap_seconds, unit).alias("stretch")).agg(
         F.min("eventTime").alias("sessionStartTime"), F.max("eventTime").alias("sessionEndTime"), F.count("*").alias("events")
     )
 
@@ -107,31 +104,36 @@ def session_table(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, uni
     )
 
 
-def _tagged(events: DataFrame, gap_seconds: int, unit: str) -> DataFrame:
-    """:func:`tag_sessions` with the column ``spread`` that divides null-time rows."""
+def session_bounds(parts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, unit: str = "second") -> DataFrame:
+    """The parts with the first and last time of their whole session instead of their own, and its ``seq``."""
     session = Window.partitionBy("userId", "category", "seq")
-    bounds = {"sessionStartTime": F.min("sessionStartTime").over(session), "sessionEndTime": F.max("sessionEndTime").over(session)}
-    timed = _session_parts(events.where(F.col("eventTime").isNotNull()), gap_seconds, unit)
-    parts = _numbered(timed, gap_seconds, unit).withColumns(bounds).select(
-        *encode_key("userId"),
-        *encode_key("category"),
-        "stretch",
-        F.lit(0).alias("spread"),
-        session_id("userId", "category", "sessionStartTime").alias("sessionId"),
-        *bounds,
-        "seq",
+    return _numbered(parts, gap_seconds, unit).withColumns(
+        {"sessionStartTime": F.min("sessionStartTime").over(session), "sessionEndTime": F.max("sessionEndTime").over(session)}
     )
-    rows = events.select(
-        F.struct("*").alias("event"), *encode_key("userId"), *encode_key("category"), _stretch(gap_seconds, unit).alias("stretch"), null_spread("eventTime").alias("spread")
-    )
-    return rows.join(parts, [*KEYS, "stretch", "spread"], "left").select(
-        "event.*",
-        F.coalesce("sessionId", session_id("event.userId", "event.category", "sessionStartTime")).alias("sessionId"),
-        "sessionStartTime",
-        "sessionEndTime",
-        F.coalesce("seq", F.lit(0)).alias("seq"),
-        "spread",
+
+
+def _tagged(events: DataFrame, gap_seconds: int, unit: str) -> DataFrame:
+    """Every event with the bounds and ``seq`` of its session, and ``spread``, which divides null-time rows.
+
+    An event is shuffled with its own columns only, each once. The session id follows from the
+    key and the start, so callers add it after their last shuffle, see :func:`_with_id`.
+    """
+    parts = session_bounds(_session_parts(events.where(F.col("eventTime").isNotNull()), gap_seconds, unit), gap_seconds, unit).select(
+        *encode_key("userId"), *encode_key("category"), "stretch", "sessionStartTime", "sessionEndTime", "seq"
     )
+    others = F.struct(*[name for name in events.columns if name not in ("userId", "category")]).alias("event")
+    timed = events.where(F.col("eventTime").isNotNull()).select(*encode_key("userId"), *encode_key("category"), time_stretch("eventTime", gap_seconds, unit).alias("stretch"), others)
+    columns = [decode_key(name) if name in ("userId", "category") else f"event.{name}" for name in events.columns]
+    found = timed.join(parts, [*KEYS, "stretch"]).select(*columns, "sessionStartTime", "sessionEndTime", "seq", F.lit(0).alias("spread"))
+    # Events without a time need no other row to know their session.
+    never = F.lit(None).cast("timestamp")
+    untimed = events.where(F.col("eventTime").isNull()).select("*", never, never, F.lit(0).cast("long"), null_spread("eventTime"))
+    return found.union(untimed)
+
+
+def _with_id(tagged: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of tagged events, then the session's id and bounds."""
+    return tagged.select(*columns, session_id("userId", "category", "sessionStartTime").alias("sessionId"), "sessionStartTime", "sessionEndTime")
 
 
 def tag_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, unit: str = "second") -> DataFrame:
@@ -141,7 +143,8 @@ def tag_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, unit
     Events are shuffled at most once, by key and stretch of time, to meet the one row that
     holds the session of their stretch.
     """
-    return _tagged(events, gap_seconds, unit).drop("spread")
+    found = session_id("userId", "category", "sessionStartTime").alias("sessionId")
+    return _tagged(events, gap_seconds, unit).select(*events.columns, found, "sessionStartTime", "sessionEndTime", "seq")
 
 
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sort: bool = True) -> DataFrame:
@@ -154,8 +157,7 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sort:
     range shuffle when the caller aggregates further.
     """
     tagged = _tagged(events, gap_seconds, "second")
-    out = tagged.select("userId", "category", "product", "eventTime", "eventType", *_SESSION_COLS, "spread")
-    return _time_sorted(out) if sort else out.drop("spread")
+    return _with_id(_time_sorted(tagged) if sort else tagged, "userId", "category", "product", "eventTime", "eventType")
 
 
 def sessionize_millis(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, sort: bool = True) -> DataFrame:
@@ -164,8 +166,8 @@ def sessionize_millis(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     Like :func:`sessionize`, but times are cut to milliseconds before subtracting,
     so events at 0 s and 300.5 s form two sessions here and one there.
     """
-    out = _tagged(events, gap_seconds, "milli").drop("seq")
-    return _time_sorted(out) if sort else out.drop("spread")
+    tagged = _tagged(events, gap_seconds, "milli")
+    return _with_id(_time_sorted(tagged) if sort else tagged, *events.columns)
 
 
 def session_durations(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -217,7 +219,7 @@ def session_windows(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -
     )
 
 
-def event_gaps(events: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+def event_gaps(events: DataFrame, chunk_seconds: int = 3_600) -> DataFrame:
     """For each click, the previous event time of the same ``(userId, category)``
     and the gap between the two in whole seconds.
 
@@ -226,37 +228,23 @@ def event_gaps(events: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     ``timeDiff`` subtracts whole seconds (null if either time is null).
 
     Plan: ``lag`` runs per ``(key, time chunk)``, and the first row of each chunk
-    takes the latest time of the key's previous chunk from a per-chunk summary.
-    Null-time rows need no window (their previous time is null) and are spread
-    over partitions in turn.
+    takes the latest time of the key's previous chunk from a per-chunk summary. Both meet on
+    the partitions of ``lag``, so each click is shuffled once. Null-time rows come first in
+    their key, so their previous time is null and they are not shuffled at all.
     """
-    t = F.floor(F.unix_seconds("eventTime") / F.lit(chunk_seconds))
-    enc = events.select(
-        "*", *encode_key("userId"), *encode_key("category"), t.alias("chunk")
-    ).withColumn("spread", null_spread("eventTime"))
-    in_chunk = Window.partitionBy(*KEYS, "chunk", "spread").orderBy(
-        F.col("eventTime").asc_nulls_first(),
-        F.col("product").asc_nulls_first(),
-        F.col("eventType").asc_nulls_first(),
-    )
-    lagged = enc.withColumn("local_prev", F.lag("eventTime").over(in_chunk))
+    columns = ["userId", "category", "product", "eventTime", "eventType"]
+    chunk = F.floor(F.unix_seconds("eventTime") / F.lit(chunk_seconds)).alias("chunk")
+    timed = events.where(F.col("eventTime").isNotNull()).select(*encode_key("userId"), *encode_key("category"), chunk, "product", "eventTime", "eventType")
+    in_chunk = Window.partitionBy(*KEYS, "chunk").orderBy("eventTime", "product", "eventType")
+    lagged = timed.withColumn("local_prev", F.lag("eventTime").over(in_chunk))
     chunks = (
-        enc.where(F.col("chunk").isNotNull())
-        .groupBy(*KEYS, "chunk")
+        timed.groupBy(*KEYS, "chunk")
         .agg(F.max("eventTime").alias("cmax"))
         .withColumn("carried_prev", F.lag("cmax").over(Window.partitionBy(*KEYS).orderBy("chunk")))
-        .select(*KEYS, "chunk", F.lit(0).alias("spread"), "carried_prev")
-    )
-    joined = lagged.join(chunks, on=[*KEYS, "chunk", "spread"], how="left")
-    prev = F.when(
-        F.col("eventTime").isNotNull(), F.coalesce(F.col("local_prev"), F.col("carried_prev"))
+        .drop("cmax")
     )
-    return joined.select(
-        "userId",
-        "category",
-        "product",
-        "eventTime",
-        "eventType",
-        prev.alias("prevEventTime"),
-        (F.unix_seconds("eventTime") - F.unix_seconds(prev)).alias("timeDiff"),
+    found = lagged.join(chunks, [*KEYS, "chunk"]).select(
+        decode_key("userId"), decode_key("category"), *columns[2:], F.coalesce("local_prev", "carried_prev").alias("prevEventTime")
     )
+    untimed = events.where(F.col("eventTime").isNull()).select(*columns, F.lit(None).cast("timestamp"))
+    return found.union(untimed).withColumn("timeDiff", F.unix_seconds("eventTime") - F.unix_seconds("prevEventTime"))
