@@ -7,13 +7,11 @@ watermark that would drop late rows.
 
 How it works:
 
-* :func:`session_changes` keeps, per ``(userId, category)``, only that key's
-  session intervals in Spark's state store (start and end second, earliest and
-  latest time, event count), never its events. Each micro-batch's new events for
-  the key are cut to whole seconds, merged into the intervals, and the sessions
-  that changed are emitted as change rows: an upsert for every new or grown
-  session and a delete for every session absorbed into another. State per key is
-  bounded by its number of sessions, which the time span bounds.
+* Each micro-batch's events first shrink to their own sessions. :func:`session_changes`
+  joins these with the stored sessions that they can touch, and gives the sessions that
+  changed as change rows: an upsert for every new or grown session and a delete for every
+  session absorbed into another. Spark groups and joins them like any table, so a busy key
+  or a large micro-batch is spread over many tasks.
 * The change rows of each micro-batch become one part of a log. Its list of commits and the
   query checkpoint make every micro-batch count exactly once, across stops, restarts and
   lost executors. :func:`compact_session_log` shrinks the log to the current sessions.
@@ -28,55 +26,27 @@ instant), so the stream and a batch run agree row for row.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickpath.functions import encode_key, hex_id, key_cols, null_spread
+from clickpath.operators.sessions import session_bounds, session_id, session_table
 from clickpath.schema import SESSION_GAP_SECONDS
 from clickpath.streaming.parts import commit, commits, read_parts
 
 KEYS = key_cols("userId", "category")
 
-#: Rows the stateful step emits: one change to one session of a key.
-CHANGE_SCHEMA = T.StructType(
-    [
-        T.StructField("userId", T.StringType(), True),
-        T.StructField("category", T.StringType(), True),
-        T.StructField("start_us", T.LongType(), True),
-        T.StructField("end_us", T.LongType(), True),
-        T.StructField("events", T.LongType(), False),
-        T.StructField("version", T.LongType(), False),
-        T.StructField("deleted", T.BooleanType(), False),
-    ]
-)
-
 #: Columns of the stored log of session changes.
 _LOG = (
     "userId string, category string, sessionId string, sessionStartTime timestamp, sessionEndTime timestamp, "
     "events long, duration long, version long, deleted boolean"
 )
 
-#: Per-key state: the key's timed sessions as parallel arrays sorted by start, the
-#: number of its null-time events and a change counter.
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("start_s", T.ArrayType(T.LongType(), False), False),
-        T.StructField("end_s", T.ArrayType(T.LongType(), False), False),
-        T.StructField("lo_us", T.ArrayType(T.LongType(), False), False),
-        T.StructField("hi_us", T.ArrayType(T.LongType(), False), False),
-        T.StructField("n", T.ArrayType(T.LongType(), False), False),
-        T.StructField("null_n", T.LongType(), False),
-        T.StructField("version", T.LongType(), False),
-    ]
-)
-
 _EMPTY = np.array([], dtype=np.int64)
 
 
@@ -112,105 +82,36 @@ def merge_intervals(
     )
 
 
-def _update_key(gap_seconds: int):
-    def update(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        user, category = key
-        if state.exists:
-            old = state.get
-            old_arrays = [np.asarray(old[i], dtype=np.int64) for i in range(5)]
-            null_n, version = int(old[5]), int(old[6])
-        else:
-            old_arrays = [_EMPTY] * 5
-            null_n, version = 0, 0
-
-        # Each batch shrinks to one row per second before it meets the others.
-        new_null, parts = 0, []
-        for batch in batches:
-            timed = batch[~batch["untimed"]]
-            new_null += len(batch) - len(timed)
-            parts.append(timed.groupby("s", sort=False)["us"].agg(["min", "max", "count"]))
-        marks = pd.concat(parts)
-        ms = marks.index.to_numpy(dtype=np.int64)
-        merged = merge_intervals(
-            np.concatenate([old_arrays[0], ms]),
-            np.concatenate([old_arrays[1], ms]),
-            np.concatenate([old_arrays[2], marks["min"].to_numpy(dtype=np.int64)]),
-            np.concatenate([old_arrays[3], marks["max"].to_numpy(dtype=np.int64)]),
-            np.concatenate([old_arrays[4], marks["count"].to_numpy(dtype=np.int64)]),
-            gap_seconds,
-        )
-        version += 1
-
-        # A session is known by its start instant; compare old and new by it.
-        before = dict(zip(old_arrays[2].tolist(), zip(old_arrays[3].tolist(), old_arrays[4].tolist())))
-        after = dict(zip(merged[2].tolist(), zip(merged[3].tolist(), merged[4].tolist())))
-        rows = []
-        for lo, (hi, cnt) in after.items():
-            if before.get(lo) != (hi, cnt):
-                rows.append((lo, hi, cnt, False))
-        for lo, (hi, cnt) in before.items():
-            if lo not in after:
-                rows.append((lo, hi, cnt, True))
-        if new_null:
-            null_n += new_null
-            rows.append((None, None, null_n, False))
-
-        state.update(
-            tuple(a.tolist() for a in merged) + (null_n, version)
-        )
-        if rows:
-            starts, ends, events, deleted = zip(*rows)
-            # Whole numbers throughout: a float would round microseconds of far-off years.
-            out = {
-                "userId": user,
-                "category": category,
-                "start_us": pd.array(starts, dtype="Int64"),
-                "end_us": pd.array(ends, dtype="Int64"),
-                "events": events,
-                "version": version,
-                "deleted": deleted,
-            }
-            yield pd.DataFrame(out)[[f.name for f in CHANGE_SCHEMA.fields]]
-
-    return update
-
-
-def session_changes(stream: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Turn a streaming DataFrame of click events into a stream of session changes.
-
-    ``stream`` needs ``userId``, ``category`` and ``eventTime``. Output columns:
+def session_changes(added: DataFrame, sessions: DataFrame, version: int, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The changes that the sessions of new events, ``added``, bring to stored ``sessions``.
+
+    Both need ``userId, category, sessionStartTime, sessionEndTime, events``. Output columns:
     ``userId, category, sessionId, sessionStartTime, sessionEndTime, events,
     duration, version, deleted``. For a session id, the change with the highest
     ``version`` is its current state; ``deleted`` marks a session that a late
     event merged into another one.
     """
-    slim = stream.select(
-        "userId",
-        "category",
-        F.coalesce(F.unix_seconds("eventTime"), F.lit(0)).alias("s"),
-        F.coalesce(F.unix_micros("eventTime"), F.lit(0)).alias("us"),
-        F.col("eventTime").isNull().alias("untimed"),
-    )
-    changes = slim.groupBy("userId", "category").applyInPandasWithState(
-        _update_key(gap_seconds),
-        CHANGE_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    columns = ["userId", "category", "sessionStartTime", "sessionEndTime", "events"]
+    own = F.struct("sessionStartTime", "sessionEndTime", "events")
+    parts = sessions.select(*columns, own.alias("stored")).unionByName(added.select(*columns), allowMissingColumns=True)
+    absorbed = F.when(F.col("stored.sessionStartTime") != F.col("sessionStartTime"), F.col("stored"))
+    joined = (
+        session_bounds(parts, gap_seconds)
+        .groupBy("userId", "category", "seq", "sessionStartTime", "sessionEndTime")
+        .agg(F.sum("events").alias("events"), F.count_if(F.col("stored").isNull()).alias("new"), F.collect_list(absorbed).alias("absorbed"))
+        .where(F.col("new") > 0)
     )
-    start = F.timestamp_micros("start_us")
-    end = F.timestamp_micros("end_us")
-    return changes.select(
+    upsert = F.struct("sessionStartTime", "sessionEndTime", "events", F.lit(False).alias("deleted"))
+    deletes = F.transform("absorbed", lambda s: F.struct(s.sessionStartTime, s.sessionEndTime, s.events, F.lit(True).alias("deleted")))
+    return joined.select("userId", "category", F.inline(F.concat(F.array(upsert), deletes))).select(
         "userId",
         "category",
-        hex_id("userId", "category", "start_us").alias("sessionId"),
-        start.alias("sessionStartTime"),
-        end.alias("sessionEndTime"),
+        session_id("userId", "category", "sessionStartTime").alias("sessionId"),
+        "sessionStartTime",
+        "sessionEndTime",
         "events",
-        (F.unix_seconds(end) - F.unix_seconds(start)).alias("duration"),
-        "version",
+        (F.unix_seconds("sessionEndTime") - F.unix_seconds("sessionStartTime")).alias("duration"),
+        F.lit(version).cast("long").alias("version"),
         "deleted",
     )
 
@@ -230,16 +131,36 @@ def start_session_log(
     """
     commit(stream.sparkSession, log_path)  # the list exists from the start, also for a stream without rows
 
-    def add(changes: DataFrame, number: int) -> None:
-        before = commits(changes.sparkSession, log_path)
-        if not before or before[-1].number < number:  # else committed just before a stop
-            _add_changes(changes, log_path, number, whole=False)
-
-    writer = session_changes(stream, gap_seconds).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).outputMode("append")
+    def add(events: DataFrame, number: int) -> None:
+        spark = events.sparkSession
+        before = commits(spark, log_path)
+        if before and before[-1].number >= number:  # committed just before a stop
+            return
+        added = session_table(events, gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = _within_reach(read_parts(spark, log_path, "changes", _LOG, before), added, gap_seconds)
+            _add_changes(session_changes(added, _latest(touched), number + 1, gap_seconds), log_path, number, whole=False)
+        finally:
+            added.unpersist()
+
+    writer = stream.select("userId", "category", "eventTime").writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _within_reach(changes: DataFrame, added: DataFrame, gap_seconds: int) -> DataFrame:
+    """The changes of stored sessions that lie near enough to the time of new ones to join them.
+
+    A session only ever grows, so its last change is among them if any is.
+    """
+    first, last = added.agg(F.min(F.unix_micros("sessionStartTime")), F.max(F.unix_micros("sessionEndTime"))).first()
+    if first is None:
+        return changes.where(F.col("sessionStartTime").isNull())
+    reach = (gap_seconds + 1) * 1_000_000
+    near = (F.col("sessionEndTime") >= F.timestamp_micros(F.lit(first - reach))) & (F.col("sessionStartTime") <= F.timestamp_micros(F.lit(last + reach)))
+    return changes.where(F.col("sessionStartTime").isNull() | near)
+
+
 def _add_changes(changes: DataFrame, log_path: str, number: int, whole: bool) -> None:
     part = uuid.uuid4().hex
     changes.write.parquet(f"{log_path}/changes/part={part}")

@@ -19,6 +19,7 @@ from clickpath.streaming import (
     maintain_sessionize,
     merge_feed,
     merge_intervals,
+    session_changes,
     stored_sessions,
 )
 from clickpath.streaming.sessions import read_session_log
@@ -70,6 +71,16 @@ def test_summaries_follow_late_events_across_restarts(spark):
     assert ("u1", "c", 5) in final and ("u1", "c", 2) in final and ("u3", "c", 3) in final
 
 
+def test_a_late_event_joins_two_stored_sessions(spark):
+    columns = "userId string, category string, sessionStartTime timestamp, sessionEndTime timestamp, events long"
+    stored = spark.createDataFrame([("u", "c", at(0), at(10), 2), ("u", "c", at(600), at(700), 3), ("v", "c", at(0), at(0), 1)], columns)
+    late = spark.createDataFrame([("u", "c", at(305), at(305), 1)], columns)
+    got = {(r.userId, r.sessionStartTime, r.sessionEndTime, r.events, r.version, r.deleted) for r in session_changes(late, stored, 7).collect()}
+    start, bridged = (spark.createDataFrame([(at(s),)], "t timestamp").first().t for s in (0, 600))
+    end = spark.createDataFrame([(at(700),)], "t timestamp").first().t
+    assert got == {("u", start, end, 6, 7, False), ("u", bridged, end, 3, 7, True)}
+
+
 def test_compacting_keeps_just_the_current_sessions(spark):
     feed, out = (tempfile.mkdtemp(prefix="clickpath-compact-") for _ in range(2))
     log, offset = f"{out}/session_changes", 0
