@@ -12,8 +12,8 @@ tied rows share a number. Visit rows are then grouped per
 last click in whole seconds, so the time until the next product is credited to
 nobody.
 
-Plan: rows are first reduced to distinct ``(user, eventTime, product, category)``
-with a count, then processed per user and time chunk (a minute by default). The last
+Plan: rows are shuffled once, by user and time chunk (an hour by default), and numbered
+within their chunk. The last
 row of each chunk and the running count of starts are carried across chunk borders by a
 window over the per-chunk summary, which holds at most one row per active chunk of a
 user. No task ever sees a whole user.
@@ -31,78 +31,47 @@ USER = key_cols("userId")
 
 #: Chunk key of null-time rows: below every real chunk number, so they sort first.
 _NULL_CHUNK = -(2**63)
-CHUNK_SECONDS = 60
+CHUNK_SECONDS = 3_600
+
+
+def _clicks(events: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Rows of ``(user, eventTime, product, category)`` that each stand for ``cnt`` equal clicks, partitioned by user and chunk."""
+    columns = [*encode_key("userId"), "eventTime", "product", "category"]
+    chunk = F.floor(F.unix_seconds("eventTime") / chunk_seconds)
+    # All null times of a user share a chunk, so equal rows are counted before they get there.
+    untimed = events.where(F.col("eventTime").isNull()).select(*columns).groupBy(*USER, "eventTime", "product", "category").agg(F.count(F.lit(1)).alias("cnt"))
+    timed = events.where(F.col("eventTime").isNotNull()).select(*columns, F.lit(1).cast("long").alias("cnt"))
+    return timed.union(untimed).withColumn("chunk", F.coalesce(chunk, F.lit(_NULL_CHUNK))).repartition(*USER, "chunk")
 
 
 def _visit_numbers(events: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Distinct ``(user, eventTime, product, category)`` rows with their visit number."""
-    clicks = (
-        events.select(
-            *encode_key("userId"),
-            "eventTime",
-            "product",
-            "category",
-            F.coalesce(F.floor(F.unix_seconds("eventTime") / chunk_seconds), F.lit(_NULL_CHUNK)).alias("chunk"),
-        )
-        .groupBy(*USER, "chunk", "eventTime", "product", "category")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    order = [
-        F.col("eventTime").asc_nulls_first(),
-        F.col("product").asc_nulls_first(),
-        F.col("category").asc_nulls_first(),
-    ]
-    in_chunk = Window.partitionBy(*USER, "chunk").orderBy(*order)
-    prev_p = F.lag("product").over(in_chunk)
-    has_prev = F.lag(F.lit(True)).over(in_chunk).isNotNull()
-    clicks = clicks.withColumn("prev_p", prev_p).withColumn("has_prev", has_prev)
+    """Rows of ``(user, eventTime, product, category)`` with their visit number."""
+    in_chunk = Window.partitionBy(*USER, "chunk").orderBy("eventTime", "product", "category")
     # Starts among the cnt copies of a row: the first copy depends on the row
     # before it; later copies follow an equal product, so only null products
-    # start again.
-    local = _starts(F.col("has_prev"), F.col("prev_p"), F.col("product"), F.col("cnt"))
-    clicks = clicks.withColumn("local_starts", local)
+    # start again. Whether a chunk's first row starts a visit is found further down.
+    has_prev = F.lag(F.lit(True)).over(in_chunk).isNotNull()
+    clicks = _clicks(events, chunk_seconds).withColumns({"has_prev": has_prev, "prev_p": F.lag("product").over(in_chunk)})
+    starts = F.when(F.col("has_prev"), _starts(F.lit(True), F.col("prev_p"), F.col("product"), F.col("cnt"))).otherwise(F.lit(0))
+    clicks = clicks.withColumn("starts", starts)
 
-    first = F.min(F.struct(*order_fields(), F.col("cnt"))).alias("first_row")
-    last = F.max(F.struct(*order_fields())).alias("last_row")
+    first = ~F.col("has_prev")
     summary = clicks.groupBy(*USER, "chunk").agg(
-        first,
-        last,
-        F.sum(F.when(F.col("has_prev"), F.col("local_starts")).otherwise(F.lit(0))).alias(
-            "rest_starts"
-        ),
+        F.max(F.when(first, F.col("product"))).alias("first_p"),
+        F.max(F.when(first, F.col("cnt"))).alias("first_cnt"),
+        F.max(F.struct("eventTime", "product")).alias("last_row"),
+        F.sum("starts").alias("rest_starts"),
     )
     by_user = Window.partitionBy(*USER).orderBy("chunk")
-    summary = summary.withColumn(
-        "first_starts",
-        _starts(
-            F.lag(F.lit(True)).over(by_user).isNotNull(),
-            F.lag(F.col("last_row.product")).over(by_user),
-            F.col("first_row.product"),
-            F.col("first_row.cnt"),
-        ),
-    )
-    summary = summary.withColumn(
-        "starts_before",
-        F.coalesce(
-            F.sum(F.col("first_starts") + F.col("rest_starts")).over(
-                by_user.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(*USER, "chunk", "first_starts", "starts_before")
-
-    joined = clicks.join(summary, on=[*USER, "chunk"], how="inner")
-    starts = F.when(F.col("has_prev"), F.col("local_starts")).otherwise(F.col("first_starts"))
-    # RANGE frame on eventTime alone: tied rows see each other's starts.
-    peers = Window.partitionBy(*USER, "chunk").orderBy(F.col("eventTime").asc_nulls_first())
-    return joined.withColumn(
-        "visitNo", F.col("starts_before") + F.sum(starts).over(peers)
-    ).select(*USER, "eventTime", "product", "category", "visitNo")
+    summary = summary.select(*USER, "chunk", "first_p", "first_cnt", F.col("last_row.product").alias("last_p"), "rest_starts")
+    first_starts = _starts(F.lag(F.lit(True)).over(by_user).isNotNull(), F.lag("last_p").over(by_user), F.col("first_p"), F.col("first_cnt"))
+    so_far = F.sum(F.col("first_starts") + F.col("rest_starts")).over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summary = summary.withColumn("first_starts", first_starts).select(*USER, "chunk", (so_far - F.col("rest_starts")).alias("starts_before"))
 
-
-def order_fields() -> list:
-    """The row order of product visits as struct fields, for min/max picks."""
-    return [F.col("eventTime"), F.col("product"), F.col("category")]
+    # RANGE frame on eventTime alone: tied rows see each other's starts.
+    peers = Window.partitionBy(*USER, "chunk").orderBy("eventTime")
+    numbered = clicks.withColumn("local_no", F.sum("starts").over(peers)).select(*USER, "chunk", "eventTime", "product", "category", "local_no")
+    return numbered.join(summary, [*USER, "chunk"]).select(*USER, "eventTime", "product", "category", (F.col("starts_before") + F.col("local_no")).alias("visitNo"))
 
 
 def _starts(has_prev, prev_p, product, cnt):
