@@ -25,11 +25,12 @@ def purchase_attribution(purchases: DataFrame, events: DataFrame, chunk_seconds:
 
     Clicks are never paired with purchases. Both are put on one timeline per user and
     product, running totals are taken per time chunk, and one small row per chunk carries
-    the totals of earlier chunks, so a very busy timeline is spread over many tasks.
+    the totals of earlier chunks, so a very busy timeline is spread over many tasks. Clicks go
+    straight to their chunk and are shuffled once.
     """
     keys = ["userId", "product"]
     known = F.col("userId").isNotNull() & F.col("product").isNotNull() & F.col("eventTime").isNotNull()
-    clicks = events.where(known).groupBy(*keys, "eventTime").agg(F.count("*").alias("n"))
+    clicks = events.where(known).select(*keys, "eventTime", F.lit(1).cast("long").alias("n"))
     bought = purchases.where(known).select(*keys, "eventTime", F.lit(0).cast("long").alias("n"), F.struct("purchaseId").alias("purchase"))
     rows = (
         clicks.withColumn("purchase", F.lit(None).cast(bought.schema["purchase"].dataType))
