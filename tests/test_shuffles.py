@@ -35,7 +35,7 @@ def _plan(spark, report):
 
 
 def _shuffles(plan):
-    return len(re.findall(r"(?<!Reused)Exchange (?:hash|range)partitioning", plan))
+    return len(re.findall(r"- Exchange (?:hash|range)partitioning", plan))
 
 
 def test_clicks_without_double_submits_are_shuffled_once(spark):
