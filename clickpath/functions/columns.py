@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -63,3 +63,14 @@ def null_spread(time: Column | str, buckets: int = 1024) -> Column:
     """
     turn = F.pmod(F.monotonically_increasing_id(), F.lit(buckets)) + 1
     return F.when((F.col(time) if isinstance(time, str) else time).isNull(), turn).otherwise(F.lit(0)).cast("int")
+
+
+def sort_partitions(rows: DataFrame) -> int:
+    """Into how many partitions to shuffle clicks that are sorted next: eight times the session's number, up to 200.
+
+    Parquet clicks grow many times over in memory, so that a few large partitions would
+    be sorted on disk. Beyond 200 partitions Spark also sorts what it writes, so a larger
+    number is only taken if the session asks for it.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, min(8 * usual, 200))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import decode_key, encode_key, hex_id, key_cols, null_spread
+from clickpath.functions import decode_key, encode_key, hex_id, key_cols, null_spread, sort_partitions
 from clickpath.schema import SESSION_GAP_SECONDS
 
 KEYS = key_cols("userId", "category")
@@ -236,7 +236,7 @@ def event_gaps(events: DataFrame, chunk_seconds: int = 3_600) -> DataFrame:
     chunk = F.floor(F.unix_seconds("eventTime") / F.lit(chunk_seconds)).alias("chunk")
     timed = events.where(F.col("eventTime").isNotNull()).select(*encode_key("userId"), *encode_key("category"), chunk, "product", "eventTime", "eventType")
     in_chunk = Window.partitionBy(*KEYS, "chunk").orderBy("eventTime", "product", "eventType")
-    lagged = timed.withColumn("local_prev", F.lag("eventTime").over(in_chunk))
+    lagged = timed.repartition(sort_partitions(events), *KEYS, "chunk").withColumn("local_prev", F.lag("eventTime").over(in_chunk))
     chunks = (
         timed.groupBy(*KEYS, "chunk")
         .agg(F.max("eventTime").alias("cmax"))

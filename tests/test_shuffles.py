@@ -67,3 +67,12 @@ def test_visits_send_clicks_straight_to_their_chunk(spark):
 def test_purchases_and_clicks_meet_in_one_shuffle(spark):
     plan = _plan(spark, lambda clicks: purchase_attribution(clicks.withColumn("purchaseId", F.lit(1)), clicks))
     assert not re.search(r"hashpartitioning\(userId#\d+, product#\d+, eventTime", plan)
+
+
+def _sorted_in_small_partitions(plan, keys):
+    """Whether the clicks go to 64 partitions by these keys, although the session has 8."""
+    return re.search(keys + r"[^\n]*, 64\), REPARTITION_BY_NUM", plan)
+
+
+def test_gaps_sort_clicks_in_small_partitions(spark):
+    assert _sorted_in_small_partitions(_plan(spark, ops.event_gaps), r"hashpartitioning\(userId__v[^\n]*chunk")
