@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions import decode_key, encode_key, hex_id, key_cols
+from clickpath.functions import decode_key, encode_key, hex_id, key_cols, sort_partitions
 from clickpath.schema import TOP_N
 
 USER = key_cols("userId")
@@ -41,11 +41,14 @@ def _clicks(events: DataFrame, chunk_seconds: int) -> DataFrame:
     # All null times of a user share a chunk, so equal rows are counted before they get there.
     untimed = events.where(F.col("eventTime").isNull()).select(*columns).groupBy(*USER, "eventTime", "product", "category").agg(F.count(F.lit(1)).alias("cnt"))
     timed = events.where(F.col("eventTime").isNotNull()).select(*columns, F.lit(1).cast("long").alias("cnt"))
-    return timed.union(untimed).withColumn("chunk", F.coalesce(chunk, F.lit(_NULL_CHUNK))).repartition(*USER, "chunk")
+    return timed.union(untimed).withColumn("chunk", F.coalesce(chunk, F.lit(_NULL_CHUNK))).repartition(sort_partitions(events), *USER, "chunk")
 
 
 def _visit_numbers(events: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Rows of ``(user, eventTime, product, category)`` with their visit number."""
+    """Rows of ``(user, chunk, eventTime, product, category)`` with their visit number.
+
+    ``open`` marks the visits that can have clicks in other chunks too.
+    """
     in_chunk = Window.partitionBy(*USER, "chunk").orderBy("eventTime", "product", "category")
     # Starts among the cnt copies of a row: the first copy depends on the row
     # before it; later copies follow an equal product, so only null products
@@ -66,12 +69,17 @@ def _visit_numbers(events: DataFrame, chunk_seconds: int) -> DataFrame:
     summary = summary.select(*USER, "chunk", "first_p", "first_cnt", F.col("last_row.product").alias("last_p"), "rest_starts")
     first_starts = _starts(F.lag(F.lit(True)).over(by_user).isNotNull(), F.lag("last_p").over(by_user), F.col("first_p"), F.col("first_cnt"))
     so_far = F.sum(F.col("first_starts") + F.col("rest_starts")).over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summary = summary.withColumn("first_starts", first_starts).select(*USER, "chunk", (so_far - F.col("rest_starts")).alias("starts_before"))
+    summary = summary.withColumn("first_starts", first_starts).select(
+        *USER, "chunk", (so_far - F.col("rest_starts")).alias("starts_before"), (so_far - F.col("rest_starts") - F.col("first_starts")).alias("old_no"), so_far.alias("last_no")
+    )
 
     # RANGE frame on eventTime alone: tied rows see each other's starts.
     peers = Window.partitionBy(*USER, "chunk").orderBy("eventTime")
     numbered = clicks.withColumn("local_no", F.sum("starts").over(peers)).select(*USER, "chunk", "eventTime", "product", "category", "local_no")
-    return numbered.join(summary, [*USER, "chunk"]).select(*USER, "eventTime", "product", "category", (F.col("starts_before") + F.col("local_no")).alias("visitNo"))
+    number = F.col("starts_before") + F.col("local_no")
+    return numbered.join(summary, [*USER, "chunk"]).select(
+        *USER, "chunk", "eventTime", "product", "category", number.alias("visitNo"), number.isin(F.col("old_no"), F.col("last_no")).alias("open")
+    )
 
 
 def _starts(has_prev, prev_p, product, cnt):
@@ -105,16 +113,23 @@ def product_visits(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Dat
     )
 
 
-def product_dwell(events: DataFrame) -> DataFrame:
+def product_dwell(events: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Total visit time per ``(userId, category, product)``: ``totalDuration``.
 
     Time is never summed across users; null visit durations are ignored.
+
+    Visits that lie within one chunk of time are summed there. Only these sums and the
+    visits that can reach into other chunks are shuffled, once, to the user's product.
     """
-    return (
-        product_visits(events)
-        .groupBy("userId", "category", "product")
-        .agg(F.sum("duration").alias("totalDuration"))
-    )
+    product = [*USER, "category", "product"]
+    first, last = F.min("first").alias("first"), F.max("last").alias("last")
+    seconds = F.unix_seconds("last") - F.unix_seconds("first")
+    in_chunk = _visit_numbers(events, chunk_seconds).groupBy(*product, "chunk", "visitNo", "open").agg(F.min("eventTime").alias("first"), F.max("eventTime").alias("last"))
+    within = F.sum(F.when(~F.col("open"), seconds)).alias("within")
+    parts = in_chunk.groupBy(*product, "chunk", F.when(F.col("open"), F.col("visitNo")).alias("visitNo")).agg(first, last, within)
+    visits = parts.drop("chunk").repartition(sort_partitions(events), *product).groupBy(*product, "visitNo").agg(first, last, F.sum("within").alias("within"))
+    duration = F.when(F.col("visitNo").isNull(), F.col("within")).otherwise(seconds)
+    return visits.groupBy(*product).agg(F.sum(duration).alias("totalDuration")).select(decode_key("userId"), "category", "product", "totalDuration")
 
 
 def _rank_within_category(totals: DataFrame, n: int) -> DataFrame:

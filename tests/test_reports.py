@@ -1,5 +1,7 @@
 """Median, time-spent buckets, product visits and rankings on small hand-built rows."""
 
+from pyspark.sql import functions as F
+
 from clickpath import operators as ops
 from tests.rows import clicks, events, visits
 
@@ -139,3 +141,12 @@ def test_empty_reports(spark):
     df = clicks(spark, [])
     for op in (ops.user_duration_buckets, ops.top_products, ops.product_visits, ops.category_session_counts):
         assert op(df).count() == 0
+
+
+def test_dwell_time_is_the_same_for_any_chunks(spark):
+    seconds = [None, None, 0, 0, 4, 5, 9, 11, 11, 15, 26, 27, 40, 41, 55]
+    clicked = visits(spark, [("ABA"[i % 3] if i % 4 else None, s) for i, s in enumerate(seconds)] + [("C", s) for s in range(60, 100, 7)])
+    summed = ops.product_visits(clicked).groupBy("userId", "category", "product").agg(F.sum("duration").alias("totalDuration"))
+    expected = sorted(map(str, summed.collect()))
+    for chunk_seconds in (5, 20, 3_600):
+        assert sorted(map(str, ops.product_dwell(clicked, chunk_seconds).collect())) == expected

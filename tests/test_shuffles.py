@@ -76,3 +76,8 @@ def _sorted_in_small_partitions(plan, keys):
 
 def test_gaps_sort_clicks_in_small_partitions(spark):
     assert _sorted_in_small_partitions(_plan(spark, ops.event_gaps), r"hashpartitioning\(userId__v[^\n]*chunk")
+
+
+def test_dwell_time_shuffles_visits_once(spark):
+    plan = _plan(spark, ops.product_dwell)
+    assert "hashpartitioning(userId" in plan and not re.search(r"hashpartitioning\([^)]*visitNo", plan)
