@@ -81,3 +81,7 @@ def test_gaps_sort_clicks_in_small_partitions(spark):
 def test_dwell_time_shuffles_visits_once(spark):
     plan = _plan(spark, ops.product_dwell)
     assert "hashpartitioning(userId" in plan and not re.search(r"hashpartitioning\([^)]*visitNo", plan)
+
+
+def test_top_products_sort_clicks_in_small_partitions(spark):
+    assert _sorted_in_small_partitions(_plan(spark, ops.top_products), r"hashpartitioning\(userId__v[^\n]*chunk")
