@@ -85,3 +85,7 @@ def test_dwell_time_shuffles_visits_once(spark):
 
 def test_top_products_sort_clicks_in_small_partitions(spark):
     assert _sorted_in_small_partitions(_plan(spark, ops.top_products), r"hashpartitioning\(userId__v[^\n]*chunk")
+
+
+def test_top_products_of_all_users_sort_clicks_in_small_partitions(spark):
+    assert _sorted_in_small_partitions(_plan(spark, ops.top_products_all_users), r"hashpartitioning\(userId__v[^\n]*chunk")
