@@ -97,3 +97,7 @@ def _by_time_only(plan):
 
 def test_sessions_sorted_by_time_shuffle_clicks_once(spark):
     assert _by_time_only(_plan(spark, ops.sessionize))
+
+
+def test_millisecond_sessions_sorted_by_time_shuffle_clicks_once(spark):
+    assert _by_time_only(_plan(spark, ops.sessionize_millis))
