@@ -135,6 +135,7 @@ def _tagged(events: DataFrame, gap_seconds: int, unit: str) -> DataFrame:
     )
     others = F.struct(*[name for name in events.columns if name not in ("userId", "category")]).alias("event")
     timed = events.where(F.col("eventTime").isNotNull()).select(*encode_key("userId"), *encode_key("category"), time_stretch("eventTime", gap_seconds, unit).alias("stretch"), others)
+    timed = timed.repartition(sort_partitions(events), *KEYS, "stretch")
     columns = [decode_key(name) if name in ("userId", "category") else f"event.{name}" for name in events.columns]
     found = timed.join(parts, [*KEYS, "stretch"]).select(*columns, "sessionStartTime", "sessionEndTime", "seq")
     # Events without a time need no other row to know their session.

@@ -101,3 +101,7 @@ def test_sessions_sorted_by_time_shuffle_clicks_once(spark):
 
 def test_millisecond_sessions_sorted_by_time_shuffle_clicks_once(spark):
     assert _by_time_only(_plan(spark, ops.sessionize_millis))
+
+
+def test_unsorted_sessions_meet_clicks_in_small_partitions(spark):
+    assert _sorted_in_small_partitions(_plan(spark, lambda clicks: ops.sessionize(clicks, sort=False)), r"hashpartitioning\(userId__v[^\n]*stretch")
