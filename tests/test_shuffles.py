@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from clickpath import operators as ops
+from clickpath.operators.co_views import co_viewed_products
 from clickpath.operators.double_submits import deduplicated_sessionize
 from clickpath.operators.shoppers import purchase_attribution
 from clickpath.schema import EVENT_SCHEMA
@@ -105,3 +106,7 @@ def test_millisecond_sessions_sorted_by_time_shuffle_clicks_once(spark):
 
 def test_unsorted_sessions_meet_clicks_in_small_partitions(spark):
     assert _sorted_in_small_partitions(_plan(spark, lambda clicks: ops.sessionize(clicks, sort=False)), r"hashpartitioning\(userId__v[^\n]*stretch")
+
+
+def test_products_seen_together_sort_clicks_in_small_partitions(spark):
+    assert _sorted_in_small_partitions(_plan(spark, co_viewed_products), r"hashpartitioning\(userId__v[^\n]*stretch")
