@@ -40,10 +40,12 @@ def load_feed(spark: SparkSession, feed_dir: str, table_dir: str, repeat_seconds
         in_order = Window.partitionBy(*EVENT_COLUMNS).orderBy("last", F.col("first").isNotNull())
         since = F.unix_micros("first.arrivalTime") - F.lag("last").over(in_order)
         fresh = deliveries.withColumn("since", since).where(F.col("first").isNotNull() & (F.col("since").isNull() | (F.col("since") > limit)))
+        # A delivery that is remembered is itself recent, so older rows need not be grouped for it.
+        recent = rows.select(*EVENT_COLUMNS, arrival.alias("last")).unionByName(state).where(F.col("last") >= latest - limit)
         day = F.date_from_unix_date(F.floor(F.unix_seconds("eventTime") / 86_400).cast("int"))
         return {
             "events": fresh.select("first.offset", "first.arrivalTime", *EVENT_COLUMNS, day.alias("day")),
-            "state": deliveries.where(F.col("last") >= latest - limit).groupBy(*EVENT_COLUMNS).agg(F.max("last").alias("last")),
+            "state": recent.groupBy(*EVENT_COLUMNS).agg(F.max("last").alias("last")),
         }
 
     take_in_feed(spark, feed_dir, table_dir, step, _DELIVERED, {"events": "day"}, files_per_trigger)
