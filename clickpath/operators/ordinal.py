@@ -15,12 +15,11 @@ are formed on millisecond gaps (a gap above the threshold opens one), numbered 1
 2, 3 in time order; a key's null-time events form one session numbered 1 and its
 timed sessions follow from 2. Equal times share an ordinal.
 
-The aggregate re-reads its whole frame for every row, so over a whole key its
-cost grows with the square of the key's distinct instants, and a hot key would sit
-in one task. :func:`session_ordinals_sql` therefore feeds it only the first instant of
-each session, at most a few hundred per key and day, in windows per key and one-day
-chunk. Built-in windows carry the ordinal to the session's other instants and add the
-sessions of the key's earlier chunks. The labels are joined back to the events.
+The aggregate re-reads its whole frame for every row, so over all clicks of a key its
+cost would grow with their square, and a hot key would sit in one task.
+:func:`session_ordinals_sql` therefore feeds it one row per session, in windows per key and
+30-day chunk, and adds the sessions of the key's earlier chunks. Each click then meets the
+ordinal of its session by key and stretch of time.
 """
 
 from __future__ import annotations
@@ -28,8 +27,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from clickpath.operators.sessions import join_stretches, session_table, time_stretch
 from clickpath.schema import SESSION_GAP_SECONDS
 
 #: Name under which the aggregate is registered for SQL.
@@ -61,10 +62,10 @@ def register_session_ordinal(
     return SESSION_ORDINAL_NAME
 
 
-#: Width of the chunks the aggregate runs over, in milliseconds: one day. Every
-#: chunk of a key is one window partition, which costs a fixed amount on the Python
-#: side, while a frame's cost grows with the chunk's instants; a day keeps both small.
-CHUNK_MILLIS = 86_400_000
+#: Width of the chunks the aggregate runs over, in milliseconds: 30 days. Every chunk of
+#: a key is one window partition, which costs a fixed amount on the Python side, while a
+#: frame's cost grows with the chunk's sessions, at most some 8,640 in 30 days.
+CHUNK_MILLIS = 30 * 86_400_000
 
 
 def session_ordinals_sql(
@@ -77,90 +78,45 @@ def session_ordinals_sql(
 
     Columns: ``userId, category, product, eventTime, eventType, sessionOrdinal``.
 
-    Within a chunk the aggregate numbers the sessions by their first instants (the
-    chunk's first instant counted as one). Per key, one row per chunk, built from the same
-    instants with ``lag``, carries whether the chunk's first instant really opens a
-    session (it is the key's first instant or more than the gap after the previous
-    chunk's last) and how many sessions the earlier chunks opened; a key's null-time instants form the chunk sorted first,
-    worth one session. Labels are joined back with null-safe equality, because null
-    keys are ordinary values. Null-time events all have ordinal 1 and need no join.
+    Within a chunk the aggregate numbers the sessions by their first instants; a chunk's only
+    session is its first, so most keys cost no call to Python. The key's
+    sessions in earlier chunks, and the one of its null-time events, are counted before them.
+    Null-time events all have ordinal 1. Events are shuffled once, to the row of their session
+    for their stretch of time: a session has events in every stretch from its first to its last.
     """
     name = register_session_ordinal(spark, gap_millis)
+    unit = "gap in millis"
     # The Python step costs CPU, not bytes; a fixed partition count keeps adaptive
     # execution from folding its small input into a few tasks.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return spark.sql(
+    numbered = spark.sql(
         f"""
-        WITH instants AS (
-            SELECT /*+ REPARTITION({parts}, userId, category, chunk) */
-                   userId, category, eventTime, unix_millis(eventTime) AS ms,
-                   floor(unix_millis(eventTime) / {int(chunk_millis)}) AS chunk
-            FROM {{events}}
-            GROUP BY userId, category, eventTime
+        WITH chunked AS (
+            SELECT /*+ REPARTITION({parts}, userId, category) */
+                   userId, category, sessionStartTime, sessionEndTime, unix_millis(sessionStartTime) AS ms,
+                   floor(unix_millis(sessionStartTime) / {int(chunk_millis)}) AS chunk
+            FROM {{sessions}}
         ),
-        opening AS (
-            SELECT *, coalesce(ms - lag(ms) OVER in_chunk > {int(gap_millis)}, true) AS opens
-            FROM instants
-            WINDOW in_chunk AS (PARTITION BY userId, category, chunk ORDER BY eventTime)
-        ),
-        numbered AS (
-            SELECT userId, category, chunk, eventTime, {name}(ms) OVER in_chunk AS local_ordinal
-            FROM opening
-            WHERE opens
-            WINDOW in_chunk AS (PARTITION BY userId, category, chunk ORDER BY eventTime)
-        ),
-        local AS (
-            SELECT userId, category, chunk, eventTime, instant,
-                   last(local_ordinal, true) OVER (
-                     PARTITION BY userId, category, chunk ORDER BY eventTime
-                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS local_ordinal
-            FROM (SELECT userId, category, chunk, eventTime, true AS instant,
-                         CAST(NULL AS BIGINT) AS local_ordinal
-                  FROM instants
-                  UNION ALL
-                  SELECT userId, category, chunk, eventTime, false, local_ordinal FROM numbered)
-        ),
-        chunks AS (
-            SELECT userId, category, chunk, min(ms) AS first_ms, max(ms) AS last_ms,
-                   count_if(opens) AS chunk_sessions
-            FROM opening
-            GROUP BY userId, category, chunk
-        ),
-        carried AS (
-            SELECT *,
-                   lag(last_ms) OVER by_key IS NULL
-                     OR first_ms - lag(last_ms) OVER by_key > {int(gap_millis)} AS first_opens
-            FROM chunks
-            WINDOW by_key AS (PARTITION BY userId, category ORDER BY chunk NULLS FIRST)
-        ),
-        offsets AS (
-            SELECT userId, category, chunk, first_opens,
-                   coalesce(sum(CASE WHEN chunk IS NULL THEN 1
-                                     ELSE chunk_sessions - 1 + CAST(first_opens AS INT) END)
-                              OVER (PARTITION BY userId, category ORDER BY chunk NULLS FIRST
-                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
-                     AS sessions_before
-            FROM carried
-        ),
-        labelled AS (
-            SELECT l.userId, l.category, l.eventTime,
-                   o.sessions_before + CAST(o.first_opens AS INT) + l.local_ordinal - 1
-                     AS sessionOrdinal
-            FROM local l
-            JOIN offsets o
-              ON l.userId <=> o.userId AND l.category <=> o.category AND l.chunk = o.chunk
-            WHERE l.instant
+        counted AS (
+            SELECT *, count(*) OVER (PARTITION BY userId, category ORDER BY chunk NULLS FIRST
+                                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sessions_before,
+                   count(*) OVER (PARTITION BY userId, category, chunk) AS chunk_sessions
+            FROM chunked
         )
-        SELECT e.userId, e.category, e.product, e.eventTime, e.eventType,
-               CAST(l.sessionOrdinal AS BIGINT) AS sessionOrdinal
-        FROM {{events}} e
-        JOIN labelled l
-          ON e.userId <=> l.userId AND e.category <=> l.category
-         AND e.eventTime = l.eventTime
+        SELECT userId, category, sessionStartTime, sessionEndTime, sessions_before,
+               {name}(ms) OVER (PARTITION BY userId, category, chunk ORDER BY sessionStartTime) AS local_ordinal
+        FROM counted
+        WHERE sessionStartTime IS NOT NULL AND chunk_sessions > 1
         UNION ALL
-        SELECT userId, category, product, eventTime, eventType, CAST(1 AS BIGINT)
-        FROM {{events}}
-        WHERE eventTime IS NULL
+        SELECT userId, category, sessionStartTime, sessionEndTime, sessions_before, 1
+        FROM counted
+        WHERE sessionStartTime IS NOT NULL AND chunk_sessions = 1
         """,
-        events=events,
+        sessions=session_table(events, gap_millis, unit),
     )
+    first, last = (time_stretch(name, gap_millis, unit) for name in ("sessionStartTime", "sessionEndTime"))
+    ordinal = (F.col("sessions_before") + F.col("local_ordinal")).alias("sessionOrdinal")
+    stretches = numbered.select("userId", "category", ordinal, F.explode(F.sequence(first, last)).alias("stretch"))
+    clicks = events.select("userId", "category", "product", "eventTime", "eventType")
+    timed = join_stretches(clicks, stretches, ["sessionOrdinal"], gap_millis, unit)
+    return timed.union(clicks.where(F.col("eventTime").isNull()).select("*", F.lit(1).cast("long")))

@@ -28,7 +28,8 @@ from clickpath.schema import SESSION_GAP_SECONDS
 KEYS = key_cols("userId", "category")
 
 #: Time units a session can be measured in: cutting a time to the unit, and units per second.
-_UNITS = {"second": (F.unix_seconds, 1), "milli": (F.unix_millis, 1_000), "micro": (F.unix_micros, 1_000_000)}
+#: With "gap in millis" the gap too is given in milliseconds.
+_UNITS = {"second": (F.unix_seconds, 1), "milli": (F.unix_millis, 1_000), "micro": (F.unix_micros, 1_000_000), "gap in millis": (F.unix_millis, 1)}
 
 
 def time_stretch(time: Column | str, gap_seconds: int = SESSION_GAP_SECONDS, unit: str = "second") -> Column:
@@ -124,20 +125,25 @@ def _tagged_by_time(events: DataFrame, gap_seconds: int, unit: str) -> DataFrame
     return found.select(*columns, *bounds).sortWithinPartitions(F.col("eventTime").asc_nulls_first())
 
 
+def join_stretches(events: DataFrame, parts: DataFrame, added: list[str], gap_seconds: int, unit: str) -> DataFrame:
+    """Every event with a time, and the ``added`` columns of the one row of ``parts`` for its key and ``stretch``."""
+    parts = parts.select(*encode_key("userId"), *encode_key("category"), "stretch", *added)
+    others = F.struct(*[name for name in events.columns if name not in ("userId", "category")]).alias("event")
+    timed = events.where(F.col("eventTime").isNotNull()).select(*encode_key("userId"), *encode_key("category"), time_stretch("eventTime", gap_seconds, unit).alias("stretch"), others)
+    timed = timed.repartition(sort_partitions(events), *KEYS, "stretch")
+    columns = [decode_key(name) if name in ("userId", "category") else f"event.{name}" for name in events.columns]
+    return timed.join(parts, [*KEYS, "stretch"]).select(*columns, *added)
+
+
 def _tagged(events: DataFrame, gap_seconds: int, unit: str) -> DataFrame:
     """Every event with the bounds and ``seq`` of its session.
 
     An event is shuffled with its own columns only, each once. The session id follows from the
     key and the start, so callers add it after their last shuffle, see :func:`_with_id`.
     """
-    parts = session_bounds(_session_parts(events.where(F.col("eventTime").isNotNull()), gap_seconds, unit), gap_seconds, unit).select(
-        *encode_key("userId"), *encode_key("category"), "stretch", "sessionStartTime", "sessionEndTime", "seq"
-    )
-    others = F.struct(*[name for name in events.columns if name not in ("userId", "category")]).alias("event")
-    timed = events.where(F.col("eventTime").isNotNull()).select(*encode_key("userId"), *encode_key("category"), time_stretch("eventTime", gap_seconds, unit).alias("stretch"), others)
-    timed = timed.repartition(sort_partitions(events), *KEYS, "stretch")
-    columns = [decode_key(name) if name in ("userId", "category") else f"event.{name}" for name in events.columns]
-    found = timed.join(parts, [*KEYS, "stretch"]).select(*columns, "sessionStartTime", "sessionEndTime", "seq")
+    timed = events.where(F.col("eventTime").isNotNull())
+    parts = session_bounds(_session_parts(timed, gap_seconds, unit), gap_seconds, unit)
+    found = join_stretches(events, parts, ["sessionStartTime", "sessionEndTime", "seq"], gap_seconds, unit)
     # Events without a time need no other row to know their session.
     never = F.lit(None).cast("timestamp")
     untimed = events.where(F.col("eventTime").isNull()).select("*", never, never, F.lit(0).cast("long"))

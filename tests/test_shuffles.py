@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickpath import operators as ops
 from clickpath.operators.co_views import co_viewed_products
 from clickpath.operators.double_submits import deduplicated_sessionize
+from clickpath.operators.ordinal import session_ordinals_sql
 from clickpath.operators.shoppers import purchase_attribution
 from clickpath.schema import EVENT_SCHEMA
 from tests.rows import at
@@ -110,3 +111,9 @@ def test_unsorted_sessions_meet_clicks_in_small_partitions(spark):
 
 def test_products_seen_together_sort_clicks_in_small_partitions(spark):
     assert _sorted_in_small_partitions(_plan(spark, co_viewed_products), r"hashpartitioning\(userId__v[^\n]*stretch")
+
+
+def test_session_ordinals_shuffle_clicks_once(spark):
+    plan = _plan(spark, lambda clicks: session_ordinals_sql(spark, clicks))
+    assert "ArrowWindowPython" in plan and _sorted_in_small_partitions(plan, r"hashpartitioning\(userId__v[^\n]*stretch")
+    assert not re.search(r"hashpartitioning\([^)]*eventTime", plan)
