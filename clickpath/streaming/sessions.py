@@ -136,7 +136,8 @@ def start_session_log(
         before = commits(spark, log_path)
         if before and before[-1].number >= number:  # committed just before a stop
             return
-        added = session_table(events, gap_seconds).persist(StorageLevel.MEMORY_AND_DISK)
+        # Ids follow from key and start, and are made for the changes, so they are not kept here.
+        added = session_table(events, gap_seconds).drop("sessionId", "duration", "seq").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = _within_reach(read_parts(spark, log_path, "changes", _LOG, before), added, gap_seconds)
             _add_changes(session_changes(added, _latest(touched), number + 1, gap_seconds), log_path, number, whole=False)

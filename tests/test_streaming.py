@@ -71,6 +71,19 @@ def test_summaries_follow_late_events_across_restarts(spark):
     assert ("u1", "c", 5) in final and ("u1", "c", 2) in final and ("u3", "c", 3) in final
 
 
+def test_ids_are_made_for_logged_changes_only(spark, monkeypatch):
+    feed, seen = tempfile.mkdtemp(prefix="clickpath-feed-"), []
+
+    def changes(added, *rest):
+        seen.append(added.columns)
+        return session_changes(added, *rest)
+
+    monkeypatch.setattr("clickpath.streaming.sessions.session_changes", changes)
+    _land(spark, feed, ARRIVALS[0], 0)
+    maintain_session_summaries(spark, feed, tempfile.mkdtemp(prefix="clickpath-out-"))
+    assert seen == [["userId", "category", "sessionStartTime", "sessionEndTime", "events"]]
+
+
 def test_a_late_event_joins_two_stored_sessions(spark):
     columns = "userId string, category string, sessionStartTime timestamp, sessionEndTime timestamp, events long"
     stored = spark.createDataFrame([("u", "c", at(0), at(10), 2), ("u", "c", at(600), at(700), 3), ("v", "c", at(0), at(0), 1)], columns)
