@@ -88,5 +88,10 @@ def find_crawlers(events: DataFrame, min_gaps: int = MIN_GAPS, max_score: float
 
 
 def without_crawlers(events: DataFrame, users: DataFrame) -> DataFrame:
-    """The clicks of everyone else; ``users`` is the result of :func:`find_crawlers`."""
-    return events.join(users.where("crawler").select("userId"), "userId", "left_anti").select(*events.columns)
+    """The clicks of everyone else; ``users`` is the result of :func:`find_crawlers`.
+
+    The crawlers are stored on their own first. Spark then sees how few they are and drops
+    their clicks where it reads them, instead of shuffling all clicks to meet the judged users.
+    """
+    found = stored(users.where("crawler").select("userId"), "crawler-users")
+    return events.join(found, "userId", "left_anti").select(*events.columns)

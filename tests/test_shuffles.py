@@ -7,7 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import functions as F
 
 from clickpath import operators as ops
+from clickpath.functions import stored
 from clickpath.operators.co_views import co_viewed_products
+from clickpath.operators.crawlers import without_crawlers
 from clickpath.operators.double_submits import deduplicated_sessionize
 from clickpath.operators.ordinal import session_ordinals_sql
 from clickpath.operators.shoppers import purchase_attribution
@@ -117,3 +119,11 @@ def test_session_ordinals_shuffle_clicks_once(spark):
     plan = _plan(spark, lambda clicks: session_ordinals_sql(spark, clicks))
     assert "ArrowWindowPython" in plan and _sorted_in_small_partitions(plan, r"hashpartitioning\(userId__v[^\n]*stretch")
     assert not re.search(r"hashpartitioning\([^)]*eventTime", plan)
+
+
+def test_few_crawlers_among_many_users_leave_clicks_in_place(spark):
+    users = stored(spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("userId"), (F.col("id") < 3).alias("crawler")), "judged-users")
+    clicks = spark.createDataFrame(CLICKS, EVENT_SCHEMA)
+    with _settings(spark, adaptive="false", broadcast="100k"):
+        plan = without_crawlers(clicks, users)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and not _shuffles(plan)
