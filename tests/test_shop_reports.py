@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickpath.operators import shop_reports_sql as sql
 from clickpath.operators.carts import abandoned_carts
-from clickpath.operators.crawlers import exact_median, find_crawlers, without_crawlers
+from clickpath.operators.crawlers import click_gaps, exact_median, find_crawlers, without_crawlers
 from clickpath.operators.demand import demand_breaks, steady_stretches
 from clickpath.operators.near_names import near_equal_product_names
 from clickpath.operators.return_times import shopper_return_times
@@ -51,6 +51,20 @@ def test_steady_clicks_make_a_crawler(spark):
     assert find_crawlers(clicks.limit(0)).count() == 0
 
 
+def test_gaps_do_not_depend_on_how_time_is_cut(spark):
+    # Made-up clicks, some at one instant, some without a user or a time.
+    pauses, times = random.Random(9), {"a": [0.0], "b": [0.0], "still": [5.0] * 9}
+    for user in "ab":
+        for _ in range(200):
+            times[user].append(round(times[user][-1] + pauses.choice([0, 0, 0.25, 3, 700, 90_000]), 3))
+    rows = [("c", "P", user, second, "view") for user, seconds in times.items() for second in seconds]
+    rows += [("c", "P", None, 1, "view"), ("c", "P", "a", None, "view"), ("c", "P", "once", 1, "view")]
+    expected = {user: (len(seconds) - 1, np.std(np.diff(seconds)) / max(np.mean(np.diff(seconds)), 1e-9)) for user, seconds in times.items()}
+    for chunk_seconds in (1, 3_600, 10**9):
+        found = {r.userId: (r.gaps, r.unevenness) for r in click_gaps(events(spark, rows), 1, chunk_seconds).collect()}
+        assert found == {user: (gaps, pytest.approx(uneven, rel=1e-9)) for user, (gaps, uneven) in expected.items()}
+
+
 def test_median_of_many_rows_is_exact(spark):
     for n in (1, 2, 999, 1000, 30_001):
         values = [math.floor(1000 * random.Random(i).random()) / 7 for i in range(n)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickpath import operators as ops
 from clickpath.functions import stored
 from clickpath.operators.co_views import co_viewed_products
-from clickpath.operators.crawlers import without_crawlers
+from clickpath.operators.crawlers import click_gaps, without_crawlers
 from clickpath.operators.double_submits import deduplicated_sessionize
 from clickpath.operators.ordinal import session_ordinals_sql
 from clickpath.operators.shoppers import purchase_attribution
@@ -121,6 +121,10 @@ def test_session_ordinals_shuffle_clicks_once(spark):
     assert not re.search(r"hashpartitioning\([^)]*eventTime", plan)
 
 
+def test_gaps_of_all_users_read_clicks_once(spark):
+    assert _plan(spark, click_gaps).count("FileScan") == 1
+
+
 def test_few_crawlers_among_many_users_leave_clicks_in_place(spark):
     users = stored(spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("userId"), (F.col("id") < 3).alias("crawler")), "judged-users")
     clicks = spark.createDataFrame(CLICKS, EVENT_SCHEMA)
