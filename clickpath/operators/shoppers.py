session_event_funnel: tag clicks with their session once

Symptom: The funnel tagged all clicks with their session three times: for the sessions, for their carts, and to join the two.
Evidence: On 9.2 million clicks and purchases it read 55.5 million rows, shuffled 1,037 MB and took 129 CPU seconds.
Fix: Tagged clicks shrink to one row per session and one per instant of an add to cart. A window over these rows shares the session's first page view and last purchase, so nothing is joined back.
Effect: at 1 GB of input CPU 2603 -> 1526 s, shuffle 9.92 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.21 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 738 MB; at 6 GB of input CPU 12218 -> 6916 s, shuffle 58.83 -> 42.36 GB, spill 0.00 -> 0.00 GB, read 26.75 -> 13.28 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 2101 -> 1536 s, shuffle 9.92 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.21 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 436 -> 738 MB.

@@ -73,29 +73,30 @@ def session_event_funnel(events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
     cart at or after a page view, ``purchased`` a purchase at or after such an add to cart.
     Event types are compared without outer spaces and letter case, ``_`` being a space. A
     session of null times counts in ``sessions`` only.
+
+    Clicks are tagged with their session once. Each session then shrinks to one row for every
+    instant of an add to cart and one for all other clicks, which meet to share the session's
+    first page view and last purchase.
     """
     kind = F.lower(F.trim(F.translate("eventType", "_", " ")))
-    tagged = sessionize(events, gap_seconds, sort=False).select("category", "sessionId", "eventTime", kind.alias("kind"))
+    session = ["userId", "category", "sessionStartTime"]
+    tagged = sessionize(events, gap_seconds, sort=False).select(*session, "eventTime", kind.alias("kind"))
 
     def at(name: str) -> Column:
         return F.when(F.col("kind") == name, F.col("eventTime"))
 
-    sessions = tagged.groupBy("category", "sessionId").agg(
-        F.min(at("page view")).alias("view"), F.max(at("add to cart")).alias("cart"), F.max(at("purchase")).alias("purchase")
-    )
+    steps = tagged.groupBy(*session, at("add to cart").alias("cart")).agg(F.min(at("page view")).alias("view"), F.max(at("purchase")).alias("purchase"))
+    whole = Window.partitionBy(*session)
+    steps = steps.select(*session, "cart", F.min("view").over(whole).alias("view"), F.max("purchase").over(whole).alias("purchase"))
     # A session passes if any add to cart lies between its first page view and last purchase.
-    carts = tagged.where((F.col("kind") == "add to cart") & F.col("eventTime").isNotNull()).select("sessionId", "eventTime").distinct()
-    passed = (
-        carts.join(sessions.where(F.col("view") <= F.col("purchase")).select("sessionId", "view", "purchase"), "sessionId")
-        .where(F.col("eventTime").between(F.col("view"), F.col("purchase")))
-        .select("sessionId", F.lit(1).alias("passed"))
-        .distinct()
+    sessions = steps.groupBy(*session).agg(
+        F.min("view").alias("view"), F.max("cart").alias("cart"), F.max(F.col("cart").between(F.col("view"), F.col("purchase"))).alias("passed")
     )
-    return sessions.join(passed, "sessionId", "left").groupBy("category").agg(
+    return sessions.groupBy("category").agg(
         F.count("*").alias("sessions"),
         F.count("view").alias("viewed"),
         F.count_if(F.col("cart") >= F.col("view")).alias("carted"),
-        F.count("passed").alias("purchased"),
+        F.count_if("passed").alias("purchased"),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from clickpath import operators as ops
+from clickpath.operators.shoppers import session_event_funnel
 from tests.rows import clicks, events, visits
 
 
@@ -150,3 +151,22 @@ def test_dwell_time_is_the_same_for_any_chunks(spark):
     expected = sorted(map(str, summed.collect()))
     for chunk_seconds in (5, 20, 3_600):
         assert sorted(map(str, ops.product_dwell(clicked, chunk_seconds).collect())) == expected
+
+
+def test_funnel_needs_steps_in_order_within_a_session(spark):
+    # Made-up clicks. Each user has one session, but for "later", who returns after an hour to buy.
+    steps = {
+        "all": [("PAGE_VIEW ", 0), ("Add to Cart", 10), ("purchase", 20)],
+        "same instant": [("purchase", 0), ("add to cart", 0), ("page view", 0)],
+        "cart too early": [("add to cart", 0), ("page view", 5), ("purchase", 9)],
+        "cart on both sides": [("add to cart", 0), ("page view", 5), ("purchase", 6), ("add to cart", 9)],
+        "cart between others": [("add to cart", 0), ("page view", 5), ("add to cart", 6), ("purchase", 7), ("add to cart", 9)],
+        "over several stretches": [("page view", 0), ("add to cart", 290), ("other", 580), ("purchase", 870)],
+        "later": [("page view", 0), ("add to cart", 10), ("purchase", 3_600)],
+        "untimed": [("page view", None), ("add to cart", None), ("purchase", None)],
+        None: [("page view", 0), (None, 1), ("add to cart", 2), ("purchase", 3)],
+    }
+    rows = [(category, "A", user, second, kind) for category in ("c", None) for user, clicks_ in steps.items() for kind, second in clicks_]
+    found = session_event_funnel(events(spark, rows + rows[:7]))
+    assert sorted(map(tuple, found.collect()), key=str) == [("c", 10, 8, 7, 5), (None, 10, 8, 7, 5)]
+    assert session_event_funnel(events(spark, [])).count() == 0

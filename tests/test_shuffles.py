@@ -12,7 +12,7 @@ from clickpath.operators.co_views import co_viewed_products
 from clickpath.operators.crawlers import click_gaps, without_crawlers
 from clickpath.operators.double_submits import deduplicated_sessionize
 from clickpath.operators.ordinal import session_ordinals_sql
-from clickpath.operators.shoppers import purchase_attribution
+from clickpath.operators.shoppers import purchase_attribution, session_event_funnel
 from clickpath.schema import EVENT_SCHEMA
 from tests.rows import at
 
@@ -131,3 +131,9 @@ def test_few_crawlers_among_many_users_leave_clicks_in_place(spark):
     with _settings(spark, adaptive="false", broadcast="100k"):
         plan = without_crawlers(clicks, users)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and not _shuffles(plan)
+
+
+def test_funnel_tags_clicks_once(spark):
+    # Clicks are read for the rows per stretch of time, with a time and without one.
+    plan = _plan(spark, session_event_funnel)
+    assert plan.count("FileScan") == 3 and plan.count("SortMergeJoin") == 1
